@@ -123,13 +123,13 @@ def reject_reason():
     )
 
 
-def campaign_listings(campaigns: DataFrame, campaign_variants: DataFrame, variants: DataFrame) -> DataFrame:
-    """Cleaned listings of real campaigns, one row per distinct listing.
+def clean_listings(extract: DataFrame) -> DataFrame:
+    """The cleaning rules applied to a listing extract, in their fixed order.
 
-    Repeated ``(campaign_id, sku)`` pairs may remain; the unique-key gate reports them.
+    The period is widened first, so the deletion and period rules see the
+    effective start and stop.
     """
-    df = listing_extract(campaigns, campaign_variants, variants)
-    df = with_effective_period(df)
+    df = with_effective_period(extract)
     df = drop_deleted_before_start(df)
     df = keep_campaign_types(df)
     df = drop_test_campaigns(df)
@@ -137,6 +137,14 @@ def campaign_listings(campaigns: DataFrame, campaign_variants: DataFrame, varian
     return listing_columns(df)
 
 
+def campaign_listings(campaigns: DataFrame, campaign_variants: DataFrame, variants: DataFrame) -> DataFrame:
+    """Cleaned listings of real campaigns, one row per distinct listing.
+
+    Repeated ``(campaign_id, sku)`` pairs may remain; the unique-key gate reports them.
+    """
+    return clean_listings(listing_extract(campaigns, campaign_variants, variants))
+
+
 def listing_rejects(campaigns: DataFrame, campaign_variants: DataFrame, variants: DataFrame) -> DataFrame:
     """Distinct widened listings that the cleaning drops, each with its first failing rule."""
     df = listing_candidates(campaigns, campaign_variants, variants)

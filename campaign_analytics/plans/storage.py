@@ -3,6 +3,7 @@ append-only logs merged on read, and fresh run folders on the shared file system
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +11,18 @@ from pyspark.sql import functions as F
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared folder for checkpoints and written tables (``spark.checkpoint.dir``)."""
+    """The cluster's shared folder for checkpoints and written tables.
+
+    Taken from ``spark.checkpoint.dir``, else from the SparkContext's checkpoint
+    folder. Only a local master, whose executors share the machine's disk, may
+    fall back to a fresh temporary folder; on a cluster an unset folder is an error.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir")
+    if not root:
+        root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="campaign-analytics-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
     return root.rstrip("/")
@@ -76,3 +87,36 @@ def latest_per_key(log: DataFrame, keys, batch_col: str = "batch_id") -> DataFra
     values = [c for c in log.columns if c not in keys and c != batch_col]
     newest = F.max_by(F.struct(*values), F.col(batch_col))
     return log.groupBy(*keys).agg(newest.alias("_v")).select(*keys, "_v.*")
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder that the current run created itself under the shared root."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
+def write_json(spark: SparkSession, obj, path: str) -> None:
+    """A small JSON report written as one text file beside a table."""
+    import json
+    spark.createDataFrame([(json.dumps(obj, default=str),)], "report string").coalesce(1) \
+        .write.mode("overwrite").text(path)
+
+
+def read_json(spark: SparkSession, path: str):
+    import json
+    return json.loads(spark.read.text(path).first()[0])
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the shared file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+
+
+def read_as(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A written table with the columns, order and types of ``schema``; partition
+    columns, which Spark appends and infers, are put back in place."""
+    df = spark.read.parquet(path)
+    return df.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])

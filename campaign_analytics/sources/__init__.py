@@ -4,6 +4,7 @@ from campaign_analytics.sources.schemas import SCHEMAS
 from campaign_analytics.sources.tables import (
     check_as_of,
     default_as_of,
+    latest_snapshot_date,
     read_query,
     read_snapshot,
     read_table,
@@ -14,6 +15,7 @@ __all__ = [
     "SCHEMAS",
     "check_as_of",
     "default_as_of",
+    "latest_snapshot_date",
     "read_query",
     "read_snapshot",
     "read_table",

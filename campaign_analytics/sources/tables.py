@@ -26,12 +26,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).isFile(hpath))
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a source table as a stream of arriving files, with its declared schema."""
+    """Read a source table as a stream of arriving files, with its declared schema.
+
+    A table stored as one file is streamed from its folder with a file-name
+    filter, since a file stream watches folders.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    if _is_file(spark, path):
+        return reader.option("pathGlobFilter", path.rsplit("/", 1)[1]).parquet(data_dir.rstrip("/"))
+    return reader.parquet(path)
 
 
 def utc_today() -> dt.date:
@@ -94,3 +107,19 @@ def read_query(spark: SparkSession, url: str, query: str | None = None, **option
     for key, value in options.items():
         reader = reader.option(key, value)
     return reader.load()
+
+
+def latest_snapshot_date(spark: SparkSession, data_dir: str, name: str = "product_snapshots",
+                         date_col: str = "snapshot_date"):
+    """Newest date present in a dated table that a run may use (before today in UTC), or None.
+
+    Reads only the date column; used as the run date when none is given.
+    """
+    today = utc_today()
+    row = (
+        read_table(spark, data_dir, name)
+        .where(F.col(date_col) < F.lit(today))
+        .agg(F.max(date_col).alias("d"))
+        .first()
+    )
+    return row["d"]
