@@ -203,8 +203,10 @@ def assortment_timeline(
     df = _dated_listings(campaigns, campaign_variants, variants)
     day = F.lit(C.MICROS_PER_DAY)
     start_us = F.unix_micros("start")
-    last_day = F.least(
-        F.lit(days).cast("long"), F.floor((start_us - F.unix_micros("created_ts")) / day)
+    # least() skips NULLs, so a listing without a creation time is excluded explicitly.
+    last_day = F.when(
+        F.col("created_ts").isNotNull(),
+        F.least(F.lit(days).cast("long"), F.floor((start_us - F.unix_micros("created_ts")) / day)),
     )
     deleted = F.coalesce(F.col("is_deleted").cast("int") == 1, F.lit(False)) & F.col("modified_ts").isNotNull()
     first_day = F.when(

@@ -66,7 +66,7 @@ def snapshot_drift(snapshots: DataFrame, old_date, new_date, timezone: str = DEF
         F.col("snapshot_date").isin(F.lit(old_date), F.lit(new_date))
     )
     emb = embedding_columns(both)
-    feats = both.select("snapshot_date", *[quoted(c) for c in FIXED_FEATURE_COLUMNS[:2] + tuple(emb)]).distinct()
+    feats = both.select("snapshot_date", *[quoted(c) for c in FIXED_FEATURE_COLUMNS + tuple(emb)]).distinct()
     single = (
         feats.groupBy("snapshot_date", "sku")
         .agg(

@@ -119,7 +119,7 @@ def numeric_summary(df: DataFrame, cols) -> DataFrame:
         x = F.col(c)
         aggs += [
             F.count(x).cast("double").alias(f"s0_{i}"),
-            F.avg(x).cast("double").alias(f"s1_{i}"),
+            F.avg(x.cast("double")).alias(f"s1_{i}"),
             F.stddev_samp(x.cast("double")).alias(f"s2_{i}"),
             F.min(x).cast("double").alias(f"s3_{i}"),
             F.expr(f"percentile_disc(0.25) WITHIN GROUP (ORDER BY `{c}`)").cast("double").alias(f"s4_{i}"),
