@@ -4,18 +4,38 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Largest number of rows broadcast without further thought: a few MB of small rows.
-DEFAULT_BROADCAST_ROWS = 100_000
+# Largest table broadcast to every executor: a few tens of MB in memory.
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
+# Bytes assumed per value of a variable-width column when sizing a table.
+VARIABLE_WIDTH_BYTES = 48
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it holds at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows. A larger table is returned
-    unchanged, so the join falls back to a shuffle join that adaptive execution
-    may still convert or split for skew.
+def row_width(schema: T.StructType) -> int:
+    """Rough in-memory bytes per row: fixed widths plus a flat allowance for strings."""
+    width = 16
+    for field in schema.fields:
+        t = field.dataType
+        width += 8 if isinstance(t, (T.NumericType, T.BooleanType, T.DateType, T.TimestampType,
+                                     T.TimestampNTZType)) else VARIABLE_WIDTH_BYTES
+    return width
+
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> tuple[DataFrame, bool]:
+    """``(df marked for broadcast, True)`` when its estimated size is at most ``max_bytes``.
+
+    The check counts at most ``max_bytes / row width + 1`` rows, so it stops
+    early on a large table, which comes back unchanged with ``False`` for a
+    shuffle join.
     """
+    max_rows = max(1, max_bytes // row_width(df.schema))
     if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+        return F.broadcast(df), True
+    return df, False
+
+
+def broadcast_small(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """``df`` marked for broadcast when it passes the size check, else unchanged."""
+    return broadcast_if_small(df, max_bytes)[0]

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from campaign_analytics.functions import columns as C
-from campaign_analytics.operators.broadcast import broadcast_if_small
+from campaign_analytics.operators.broadcast import broadcast_small
 
 CHANNEL_SALES_COLUMNS = [
     "campaign_product_id", "sales_channel_id", "subchannel", "campaign_type", "campaign_id",
@@ -39,7 +39,7 @@ def join_channel_sales(campaigns: DataFrame, dim: DataFrame, facts: DataFrame, c
     joined = (
         pairs.join(dim, "campaign_product_id", "inner")
         .join(camp, "campaign_id", "inner")
-        .join(broadcast_if_small(channels), "sales_channel_id", "inner")
+        .join(broadcast_small(channels), "sales_channel_id", "inner")
     )
     extra = ["start_premium", "stop_premium"] if keep_premium else []
     return joined.select(*CHANNEL_SALES_COLUMNS, *extra)
@@ -131,7 +131,7 @@ def campaign_channel_mix(dim: DataFrame, facts: DataFrame, channels: DataFrame)
         .groupBy("campaign_product_id", "sales_channel_id")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    chans = broadcast_if_small(channels.select("sales_channel_id", C.trimmed_lower("subchannel").alias("subchannel_lc")))
+    chans = broadcast_small(channels.select("sales_channel_id", C.trimmed_lower("subchannel").alias("subchannel_lc")))
     mix = (
         per_pair.join(dim.select("campaign_product_id", "campaign_id"), "campaign_product_id", "inner")
         .join(chans, "sales_channel_id", "left")

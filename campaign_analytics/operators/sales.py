@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from campaign_analytics.functions import columns as C
-from campaign_analytics.operators.broadcast import broadcast_if_small
+from campaign_analytics.operators.broadcast import DEFAULT_BROADCAST_BYTES, broadcast_small
+from campaign_analytics.operators.skew import lookup_join
 
 SOLD_LINE_COLUMNS = ["line_item_id", "campaign_product_id", "sales_channel_id", "sold_ts"]
 
@@ -35,17 +36,25 @@ def lines_with_copies(facts: DataFrame) -> DataFrame:
     )
 
 
-def with_line_reject_reason(lines: DataFrame, dim: DataFrame, channels: DataFrame) -> DataFrame:
-    """Adds ``reason``: the first failed check, NULL for a valid line."""
+def with_line_reject_reason(lines: DataFrame, dim: DataFrame, channels: DataFrame,
+                            max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
+                            raw: DataFrame | None = None) -> DataFrame:
+    """Adds ``reason``: the first failed check, NULL for a valid line.
+
+    The product check is a lookup join that never sends a hot product's lines
+    to a single task; ``raw``, the table the lines come from, serves to find the
+    hot products. The channel table is small and broadcast after a size check.
+    """
     products = dim.select("campaign_product_id").distinct().withColumn("_known_product", F.lit(True))
-    chans = broadcast_if_small(channels.select("sales_channel_id").distinct().withColumn("_known_channel", F.lit(True)))
+    chans = broadcast_small(channels.select("sales_channel_id").distinct().withColumn("_known_channel", F.lit(True)))
     reason = (
         F.when(F.col("_known_product").isNull(), SOLD_LINE_REASONS[0])
         .when(F.col("sales_channel_id").isNull(), SOLD_LINE_REASONS[1])
         .when(F.col("_known_channel").isNull(), SOLD_LINE_REASONS[2])
     )
     return (
-        lines.join(products, "campaign_product_id", "left")
+        lookup_join(lines, products, "campaign_product_id", "line_item_id", "left", max_broadcast_bytes,
+                    hot_from=raw)
         .join(chans, "sales_channel_id", "left")
         .withColumn("reason", reason)
         .drop("_known_product", "_known_channel")
@@ -54,13 +63,13 @@ def with_line_reject_reason(lines: DataFrame, dim: DataFrame, channels: DataFram
 
 def sold_lines(facts: DataFrame, dim: DataFrame, channels: DataFrame) -> DataFrame:
     """Valid distinct lines: known campaign product and known, non-NULL channel."""
-    checked = with_line_reject_reason(distinct_lines(facts), dim, channels)
+    checked = with_line_reject_reason(distinct_lines(facts), dim, channels, raw=facts)
     return checked.where(F.col("reason").isNull()).select(*SOLD_LINE_COLUMNS)
 
 
 def sold_line_rejects(facts: DataFrame, dim: DataFrame, channels: DataFrame) -> DataFrame:
     """Distinct lines that fail validation, with the first reason and their copy count."""
-    checked = with_line_reject_reason(lines_with_copies(facts), dim, channels)
+    checked = with_line_reject_reason(lines_with_copies(facts), dim, channels, raw=facts)
     return checked.where(F.col("reason").isNotNull()).select(*SOLD_LINE_COLUMNS, "reason", "copies")
 
 
@@ -123,15 +132,17 @@ def daily_campaign_sales(facts: DataFrame, dim: DataFrame) -> DataFrame:
     )
 
 
-def sales_after_close(facts: DataFrame, dim: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """Distinct lines sold strictly after their campaign's effective stop, with whole hours late."""
+def sales_after_close(facts: DataFrame, dim: DataFrame, campaigns: DataFrame,
+                      max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Distinct lines sold strictly after their campaign's effective stop, with whole hours late.
+
+    The stop is resolved per campaign product first (a product-level table);
+    lines then meet it in a lookup join that spreads hot products over many tasks.
+    """
     camp = campaigns.select(F.col("id").alias("campaign_id"), C.effective_stop().alias("stop"))
-    df = (
-        distinct_lines(facts)
-        .join(dim.select("campaign_product_id", "campaign_id"), "campaign_product_id", "inner")
-        .join(camp, "campaign_id", "inner")
-        .where(F.col("sold_ts") > F.col("stop"))
-    )
+    stops = dim.select("campaign_product_id", "campaign_id").join(camp, "campaign_id", "inner")
+    df = lookup_join(distinct_lines(facts), stops, "campaign_product_id", "line_item_id", "inner",
+                     max_broadcast_bytes, hot_from=facts).where(F.col("sold_ts") > F.col("stop"))
     hours = F.floor((F.unix_micros("sold_ts") - F.unix_micros("stop")) / F.lit(C.MICROS_PER_HOUR))
     return df.select("line_item_id", "campaign_product_id", "campaign_id", "sold_ts", "stop",
                      hours.cast("long").alias("hours_late"))

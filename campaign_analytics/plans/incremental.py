@@ -42,7 +42,7 @@ def merge_sold_lines(spark: SparkSession, batch: DataFrame, dim: DataFrame, chan
     replayed batch a no-op.
     """
     from pyspark.sql import types as T
-    lines = sales.with_line_reject_reason(sales.distinct_lines(batch), dim, channels)
+    lines = sales.with_line_reject_reason(sales.distinct_lines(batch), dim, channels, raw=batch)
     lines = lines.withColumn("sale_date", C.utc_date("sold_ts"))
     for path, valid in ((fact_path, True), (quarantine_path, False)):
         extra = () if valid else (T.StructField("reason", T.StringType()),)

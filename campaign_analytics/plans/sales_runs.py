@@ -25,7 +25,7 @@ def write_sold_lines(spark: SparkSession, data_dir: str, out: str) -> None:
     """
     facts, dim, chans = _line_inputs(spark, data_dir)
     scratch = storage.new_run_dir(spark, "checked_lines")
-    storage.write_table(sales.with_line_reject_reason(sales.lines_with_copies(facts), dim, chans), scratch)
+    storage.write_table(sales.with_line_reject_reason(sales.lines_with_copies(facts), dim, chans, raw=facts), scratch)
     try:
         checked = spark.read.parquet(scratch)
         storage.write_table(checked.where(F.col("reason").isNull()).select(*sales.SOLD_LINE_COLUMNS),

@@ -164,3 +164,16 @@ def test_approx_distinct_skus_close_to_exact(spark, small_dir):
     assert approx.keys() == exact.keys()
     for k, n in exact.items():
         assert abs(approx[k] - n) <= 0.02 * max(n, 1)
+
+
+def test_salted_lookup_join_equals_plain_join(spark, odd_dir):
+    from campaign_analytics.operators import sales
+    facts, dim, chans, campaigns = (read_table(spark, odd_dir, n) for n in
+                                    ("line_item_facts", "campaign_product_dim", "sales_channels", "campaigns"))
+    lines = sales.distinct_lines(facts)
+    broadcast = rows(sales.with_line_reject_reason(lines, dim, chans))
+    salted = sales.with_line_reject_reason(lines, dim, chans, max_broadcast_bytes=0)
+    assert rows(salted) == broadcast
+    assert "xxhash64" in salted._jdf.queryExecution().optimizedPlan().toString()
+    assert rows(sales.sales_after_close(facts, dim, campaigns, max_broadcast_bytes=0)) == \
+        rows(sales.sales_after_close(facts, dim, campaigns))
