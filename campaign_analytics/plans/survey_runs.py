@@ -45,12 +45,15 @@ def survey_choices(spark: SparkSession, data_dir: str, survey_id=None, drop_myst
 def survey_choices_all(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Cleaned choices of every survey, written partitioned by ``survey_id``; returns the written rows.
 
-    Rows are clustered by survey before the write, so each survey lands in one file.
+    Rows are range-partitioned by (survey, question, value) before the write:
+    each survey's rows stay contiguous, so it lands in few files, and a survey
+    with very many options is still split over several tasks.
     """
     (options,) = tables(spark, data_dir, "survey_options")
     choices = surveys.survey_choices_all(options)
     path = f"{output_dir(spark, 'survey_choices', out_dir)}/survey_choices"
-    choices.repartition("survey_id").write.mode("overwrite").partitionBy("survey_id").parquet(path)
+    clustered = choices.repartitionByRange("survey_id", "question_id", "value")
+    clustered.write.mode("overwrite").partitionBy("survey_id").parquet(path)
     return storage.read_as(spark, path, choices.schema)
 
 
