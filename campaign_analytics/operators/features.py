@@ -107,3 +107,21 @@ def campaign_category_mix(features: DataFrame) -> DataFrame:
         F.count_distinct("product_id").alias("products"),
         F.count_distinct("sku").alias("listings"),
     )
+
+
+def product_listing_history(listings: DataFrame) -> DataFrame:
+    """Per (campaign, product): how many campaigns listed the product with a strictly
+    earlier start, and the UTC calendar days since the latest such start.
+
+    Works on distinct (product, campaign, start), so sizes of a product count once.
+    One window over each product's campaigns gives both columns; a product's
+    campaigns are few, so no partition grows with the data's hottest keys.
+    """
+    per_product = Window.partitionBy("product_id").orderBy(F.unix_micros("start"))
+    earlier = per_product.rangeBetween(Window.unboundedPreceding, -1)
+    listed = listings.where(F.col("product_id").isNotNull()).select("campaign_id", "product_id", "start").distinct()
+    return listed.select(
+        "campaign_id", "product_id", "start",
+        (F.rank().over(per_product) - 1).cast("long").alias("earlier_campaigns"),
+        C.utc_day_diff("start", F.max("start").over(earlier)).alias("days_since_last"),
+    )

@@ -169,3 +169,14 @@ def top_campaign_products(facts: DataFrame, dim: DataFrame, k: int = 10) -> Data
         .join(dim.select("campaign_product_id", "campaign_id", "sku"), "campaign_product_id", "left")
         .select("campaign_product_id", "campaign_id", "sku", "lines", "rank")
     )
+
+
+def campaign_sell_through(facts: DataFrame, dim: DataFrame) -> DataFrame:
+    """Per campaign: stock offered (the largest stock of each SKU's records, summed),
+    distinct lines sold, and their ratio, the sales outcome behind campaign features."""
+    groups = sell_through(facts, dim)
+    return (
+        groups.groupBy("campaign_id")
+        .agg(F.count(F.lit(1)).alias("skus"), F.sum("stock").alias("stock"), F.sum("lines").cast("long").alias("lines"))
+        .withColumn("rate", F.when(F.col("stock") != 0, F.col("lines") / F.col("stock")))
+    )

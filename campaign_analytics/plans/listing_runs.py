@@ -113,6 +113,10 @@ def assortment_timeline(spark: SparkSession, data_dir: str, days: int = 30) -> D
     return list_ops.assortment_timeline(*listing_sources(spark, data_dir), days=days)
 
 
+def product_listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feat_ops.product_listing_history(cleaned_listings(spark, data_dir))
+
+
 def campaign_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.campaign_calendar(cleaned_listings(spark, data_dir))
 

@@ -62,6 +62,11 @@ def sell_through(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.sell_through(facts, dim)
 
 
+def campaign_sell_through(spark: SparkSession, data_dir: str) -> DataFrame:
+    facts, dim = tables(spark, data_dir, "line_item_facts", "campaign_product_dim")
+    return sales.campaign_sell_through(facts, dim)
+
+
 def daily_campaign_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     facts, dim = tables(spark, data_dir, "line_item_facts", "campaign_product_dim")
     return sales.daily_campaign_sales(facts, dim)
