@@ -1,4 +1,7 @@
-"""Small hand-built source tables with the library's declared schemas."""
+"""Small hand-built source tables with the library's declared schemas.
+
+Campaigns, listings and variants built here are made up for the tests.
+"""
 
 from __future__ import annotations
 

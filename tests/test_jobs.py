@@ -177,3 +177,43 @@ def test_salted_lookup_join_equals_plain_join(spark, odd_dir):
     assert "xxhash64" in salted._jdf.queryExecution().optimizedPlan().toString()
     assert rows(sales.sales_after_close(facts, dim, campaigns, max_broadcast_bytes=0)) == \
         rows(sales.sales_after_close(facts, dim, campaigns))
+
+
+def is_sorted(keys):
+    """Ascending with NULLs first, Spark's default order."""
+    def key(k):
+        return tuple((v is not None, v) for v in k)
+    return all(key(a) <= key(b) for a, b in zip(keys, keys[1:]))
+
+
+def test_ordered_results(spark, small_dir, odd_dir):
+    from campaign_analytics.plans import survey_runs
+    from campaign_analytics.sources import read_table as rt
+    hist = listing_runs.listing_history(spark, small_dir).collect()
+    pairs = {(r["campaign_id"], r["sku"], r["product_id"])
+             for r in listing_runs.cleaned_listings(spark, small_dir).collect()}
+    pid = {(c, s): p for c, s, p in pairs}
+    assert len(pid) == len(pairs)
+    assert is_sorted([(pid[(r["campaign_id"], r["sku"])], r["campaign_id"]) for r in hist])
+    cal = listing_runs.campaign_calendar(spark, odd_dir).collect()
+    assert is_sorted([(r["start"],) for r in cal])
+    report = listing_runs.duplicate_listing_report(spark, odd_dir).collect()
+    assert is_sorted([(r["campaign_id"], r["sku"]) for r in report])
+    sid = rt(spark, odd_dir, "survey_options").agg(F.min("id")).first()[0]
+    fields = survey_runs.survey_option_fields(spark, odd_dir, sid).collect()
+    assert is_sorted([(r["question_id"], r["field_id"]) for r in fields])
+
+
+def test_results_ignore_input_order_and_partitioning(spark, odd_dir):
+    from campaign_analytics.operators import channels, listings
+    from campaign_analytics.sources import read_table as rt
+    names = ("campaigns", "campaign_variants", "variants", "campaign_product_dim", "line_item_facts", "sales_channels")
+    src = {n: rt(spark, odd_dir, n) for n in names}
+    mixed = {n: df.repartition(7).orderBy(F.rand(5)) for n, df in src.items()}
+    for build in (
+        lambda t: listings.campaign_listings(t["campaigns"], t["campaign_variants"], t["variants"]),
+        lambda t: listings.assortment_timeline(t["campaigns"], t["campaign_variants"], t["variants"]),
+        lambda t: channels.channel_listings(t["campaigns"], t["campaign_product_dim"], t["line_item_facts"],
+                                            t["sales_channels"]),
+    ):
+        assert rows(build(mixed)) == rows(build(src))
