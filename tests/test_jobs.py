@@ -217,3 +217,16 @@ def test_results_ignore_input_order_and_partitioning(spark, odd_dir):
                                             t["sales_channels"]),
     ):
         assert rows(build(mixed)) == rows(build(src))
+
+
+def test_single_campaign_features_equal_the_combined_table(spark, odd_dir):
+    from campaign_analytics.operators import campaigns
+    lf = feature_runs.listing_features_for(spark, odd_dir, dt.date(2022, 1, 1))
+    combined = campaigns.campaign_features(lf)
+    for name in campaigns.CAMPAIGN_FEATURE_COLUMNS[3:]:
+        single = getattr(campaigns, name)(lf)
+        assert rows(single) == rows(combined.select("campaign_id", name)), name
+    price = campaigns.product_variance(lf, ["retail_price"]).withColumnRenamed("product_variance", "v")
+    check = campaigns.campaign_price_variance(lf).join(price, "campaign_id")
+    assert all(r["price_variance"] is None and r["v"] is None or abs(r["price_variance"] - r["v"]) < 1e-9
+               for r in check.collect())
