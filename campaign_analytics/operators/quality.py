@@ -57,6 +57,21 @@ def deleted_before_start_violations(df: DataFrame) -> DataFrame:
     return df.agg(F.count_if(F.coalesce(cond, F.lit(False))).alias("violations"))
 
 
+def listing_gate_violations(extract: DataFrame, keys=LISTING_KEYS) -> DataFrame:
+    """Both listing gates in one aggregation: repeated keys and rows deleted before the start.
+
+    Rows are counted per key once; the repeated-key count and the deleted-row
+    count then come from that small per-key table.
+    """
+    start = C.effective_start() if "start_premium" in extract.columns else F.col("start")
+    deleted = F.coalesce(C.deleted_before(start), F.lit(False))
+    per_key = extract.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.count_if(deleted).alias("_d"))
+    return per_key.agg(
+        F.count_if(F.col("_n") > 1).cast("long").alias("unique_listing_gate"),
+        F.coalesce(F.sum("_d"), F.lit(0)).cast("long").alias("deleted_before_start_gate"),
+    )
+
+
 def assert_unique(df: DataFrame, keys=LISTING_KEYS, sample_size: int = 5) -> None:
     """Raise ``DataQualityError`` with a few offending keys if any key repeats."""
     dups = duplicate_keys(df, keys)

@@ -29,11 +29,8 @@ SUMMARY_COLUMNS = ("sale_price", "retail_price", "stock_total")
 
 
 def gate_counts(extract: DataFrame) -> dict:
-    """Violations of both listing gates on a listing extract, in one pass each."""
-    return {
-        "unique_listing_gate": int(quality.unique_key_violations(extract).first()["violations"]),
-        "deleted_before_start_gate": int(quality.deleted_before_start_violations(extract).first()["violations"]),
-    }
+    """Violations of both listing gates on a listing extract, from one aggregation."""
+    return {k: int(v) for k, v in quality.listing_gate_violations(extract).first().asDict().items()}
 
 
 def run_gates(extract: DataFrame, strict: bool) -> dict:

@@ -230,3 +230,11 @@ def test_single_campaign_features_equal_the_combined_table(spark, odd_dir):
     check = campaigns.campaign_price_variance(lf).join(price, "campaign_id")
     assert all(r["price_variance"] is None and r["v"] is None or abs(r["price_variance"] - r["v"]) < 1e-9
                for r in check.collect())
+
+
+def test_combined_gate_pass_equals_each_gate(spark, odd_dir):
+    counts = listing_runs.gate_counts(listing_runs.listing_extract(spark, odd_dir))
+    assert counts == {
+        "unique_listing_gate": listing_runs.unique_listing_gate(spark, odd_dir).first()["violations"],
+        "deleted_before_start_gate": listing_runs.deleted_before_start_gate(spark, odd_dir).first()["violations"],
+    }
