@@ -57,7 +57,7 @@ def channel_stock_max(campaigns, dim, facts, channels) -> DataFrame:
 
 
 def _channel_listing_candidates(campaigns, dim, facts, channels) -> DataFrame:
-    """Rows the subchannel rule judges: lower-cased, stock maximum, repeats removed, period widened."""
+    """Rows the subchannel rule checks: lower-cased, stock maximum, repeats removed, period widened."""
     df = join_channel_sales(campaigns, dim, facts, channels, keep_premium=True)
     df = with_max_stock(df.withColumn("subchannel", F.lower("subchannel")))
     df = df.withColumns({"start": C.effective_start(), "stop": C.effective_stop()})

@@ -106,7 +106,7 @@ def listing_extract(campaigns: DataFrame, campaign_variants: DataFrame, variants
 def listing_candidates(campaigns: DataFrame, campaign_variants: DataFrame, variants: DataFrame) -> DataFrame:
     """Distinct joined listings, NULL SKUs included, with the effective period.
 
-    This is what the cleaning rules judge; it still holds the premium columns.
+    This is what the cleaning rules check; it still holds the premium columns.
     """
     joined = with_available_units(join_listings(campaigns, campaign_variants, variants))
     return with_effective_period(distinct_rows(joined.select(*EXTRACT_COLUMNS)))

@@ -1,4 +1,4 @@
--- Rows the subchannel rule judges: channel sales lower-cased, stock maximum, repeats removed, period widened.
+-- Rows the subchannel rule checks: channel sales lower-cased, stock maximum, repeats removed, period widened.
 SELECT DISTINCT lower(ch.subchannel) AS subchannel, d.campaign_type, d.campaign_id, d.campaign_title,
        max(d.total_stock) OVER (PARTITION BY d.campaign_id, d.sku) AS total_stock,
        d.product_id, d.sku, d.msrp, d.sale_price, d.update_date, c.name, c.type,

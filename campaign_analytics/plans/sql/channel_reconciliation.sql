@@ -3,7 +3,7 @@ WITH listings AS (SELECT * FROM @campaign_listings@ l),
 triples AS (SELECT DISTINCT campaign_id, sku, subchannel FROM member_revenue),
 types AS (SELECT DISTINCT campaign_id, type FROM listings),
 listed AS (SELECT DISTINCT campaign_id, sku FROM listings),
-judged AS (
+outcomes AS (
     SELECT t.subchannel, t.campaign_id, t.sku,
            CASE WHEN ty.campaign_id IS NULL THEN 'unknown_campaign'
                 WHEN li.campaign_id IS NULL THEN 'unlisted_sku'
@@ -14,5 +14,5 @@ judged AS (
     LEFT JOIN listed li ON t.campaign_id = li.campaign_id AND t.sku = li.sku
 )
 SELECT subchannel, outcome, count(*) AS pairs
-FROM (SELECT DISTINCT subchannel, outcome, campaign_id, sku FROM judged) d
+FROM (SELECT DISTINCT subchannel, outcome, campaign_id, sku FROM outcomes) d
 GROUP BY subchannel, outcome

@@ -2,7 +2,7 @@
 
 Single-survey jobs take ``survey_id``; without one they use the smallest survey
 id in the table, resolved inside the plan as a scalar subquery, so no value
-travels through the driver.
+travels through Spark's driver.
 """
 
 from __future__ import annotations
