@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 import time
 
 import pytest
@@ -21,6 +23,14 @@ def rows(df):
     return oracle.multiset(oracle.spark_rows(df)[1])
 
 
+def plan_text(df, mode="formatted") -> str:
+    """What ``df.explain(mode)`` prints."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode)
+    return out.getvalue()
+
+
 def test_as_of_must_precede_today():
     today = dt.datetime.now(dt.timezone.utc).date()
     with pytest.raises(ValueError):
@@ -29,8 +39,8 @@ def test_as_of_must_precede_today():
 
 
 def test_snapshot_read_prunes_to_the_date(spark, small_dir):
-    plan = feature_runs.snapshot_for_date(spark, small_dir, "2022-01-01")._jdf.queryExecution().executedPlan().toString()
-    assert "snapshot_date" in plan and "PushedFilters" in plan and "EqualTo(snapshot_date" in plan
+    plan = plan_text(feature_runs.snapshot_for_date(spark, small_dir, "2022-01-01"))
+    assert "PushedFilters" in plan and "EqualTo(snapshot_date,2022-01-01)" in plan
 
 
 def test_missing_date_gives_no_rows(spark, small_dir):
@@ -41,7 +51,7 @@ def test_no_python_evaluation_in_plans(spark, small_dir):
     for df in (feature_runs.listing_features_for(spark, small_dir, dt.date(2022, 1, 1)),
                channel_runs.channel_reconciliation(spark, small_dir),
                sales_runs.top_campaign_products(spark, small_dir)):
-        plan = df._jdf.queryExecution().executedPlan().toString()
+        plan = plan_text(df)
         assert "EvalPython" not in plan and "PythonUDF" not in plan
 
 
@@ -174,7 +184,7 @@ def test_salted_lookup_join_equals_plain_join(spark, odd_dir):
     broadcast = rows(sales.with_line_reject_reason(lines, dim, chans))
     salted = sales.with_line_reject_reason(lines, dim, chans, max_broadcast_bytes=0)
     assert rows(salted) == broadcast
-    assert "xxhash64" in salted._jdf.queryExecution().optimizedPlan().toString()
+    assert "xxhash64" in plan_text(salted, "extended")
     assert rows(sales.sales_after_close(facts, dim, campaigns, max_broadcast_bytes=0)) == \
         rows(sales.sales_after_close(facts, dim, campaigns))
 
