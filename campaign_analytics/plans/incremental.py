@@ -37,20 +37,35 @@ def merge_sold_lines(spark: SparkSession, batch: DataFrame, dim: DataFrame, chan
 
     Both tables are partitioned by UTC sale date. Copies of a line share their
     sale time, so looking up existing ids only needs the partitions of the
-    batch's dates; the join on ``sale_date`` lets dynamic partition pruning
-    skip the rest. Ids already present are never inserted again, which makes a
-    replayed batch a no-op.
+    batch's dates: those dates, a short list, filter the existing tables, so
+    only their partitions are read. The checked batch is staged once and
+    split into the two tables. Ids already present are never inserted again,
+    which makes a replayed batch a no-op.
     """
     from pyspark.sql import types as T
-    lines = sales.with_line_reject_reason(sales.distinct_lines(batch), dim, channels, raw=batch)
-    lines = lines.withColumn("sale_date", C.utc_date("sold_ts"))
-    for path, valid in ((fact_path, True), (quarantine_path, False)):
-        extra = () if valid else (T.StructField("reason", T.StringType()),)
-        existing = spark.read.schema(_fact_schema(extra)).parquet(path).select("sale_date", "line_item_id")
-        part = lines.where(F.col("reason").isNull() if valid else F.col("reason").isNotNull())
-        cols = sales.SOLD_LINE_COLUMNS + ([] if valid else ["reason"]) + ["sale_date"]
-        new = part.join(existing, ["sale_date", "line_item_id"], "left_anti").select(*cols)
-        new.write.mode("append").partitionBy("sale_date").parquet(path)
+    days = [r[0] for r in batch.select(C.utc_date("sold_ts").alias("d")).distinct().collect()]
+    if not days:
+        return
+    checked = sales.with_line_reject_reason(sales.distinct_lines(batch), dim, channels, raw=batch)
+    scratch = storage.new_run_dir(spark, "sold_line_batch")
+    storage.write_table(checked.withColumn("sale_date", C.utc_date("sold_ts")), scratch)
+    try:
+        lines = spark.read.parquet(scratch)
+        for path, valid in ((fact_path, True), (quarantine_path, False)):
+            extra = () if valid else (T.StructField("reason", T.StringType()),)
+            existing = (
+                spark.read.schema(_fact_schema(extra)).parquet(path)
+                .where(F.col("sale_date").isin(days))
+                .select("sale_date", "line_item_id")
+            )
+            part = lines.where(F.col("reason").isNull() if valid else F.col("reason").isNotNull())
+            cols = sales.SOLD_LINE_COLUMNS + ([] if valid else ["reason"]) + ["sale_date"]
+            new = part.join(existing, ["sale_date", "line_item_id"], "left_anti").select(*cols)
+            # Contiguous date ranges per task: few files per date, and a busy date still splits.
+            clustered = new.repartitionByRange("sale_date", "line_item_id")
+            clustered.write.mode("append").partitionBy("sale_date").parquet(path)
+    finally:
+        storage.remove_own(spark, scratch)
 
 
 def sold_lines_incremental(spark: SparkSession, facts_stream: DataFrame, dim: DataFrame, channels: DataFrame,
