@@ -3,6 +3,7 @@ append-only logs merged on read, and fresh run folders on the shared file system
 
 from __future__ import annotations
 
+import json
 import tempfile
 import uuid
 
@@ -98,13 +99,11 @@ def remove_own(spark: SparkSession, path: str) -> None:
 
 def write_json(spark: SparkSession, obj, path: str) -> None:
     """A small JSON report written as one text file beside a table."""
-    import json
     spark.createDataFrame([(json.dumps(obj, default=str),)], "report string").coalesce(1) \
         .write.mode("overwrite").text(path)
 
 
 def read_json(spark: SparkSession, path: str):
-    import json
     return json.loads(spark.read.text(path).first()[0])
 
 
