@@ -40,8 +40,12 @@ def product_rollup(listing_features: DataFrame, mean_cols=None, with_first_start
     )
     if not with_first_start:
         return per_product
+    # The earliest start per product is a partial aggregation over the roll-up
+    # itself, joined back on the product: a product listed by many campaigns is
+    # then a skewed join key that adaptive execution can split, where a window
+    # partitioned by product would sort all of its rows in one task.
     first_start = (
-        listing_features.where(F.col("product_id").isNotNull())
+        per_product.where(F.col("product_id").isNotNull())
         .groupBy("product_id").agg(F.min("start").alias("product_first_start"))
     )
     return per_product.join(first_start, "product_id", "left")

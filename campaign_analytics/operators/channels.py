@@ -105,8 +105,11 @@ def reconcile_channels(revenue: DataFrame, listings: DataFrame) -> DataFrame:
     (ignoring case; NULL subchannel mismatches) and match.
     """
     triples = revenue.select("campaign_id", "sku", "subchannel").distinct()
-    camp_types = listings.select("campaign_id", F.col("type").alias("_type")).distinct()
-    listed = listings.select("campaign_id", "sku").distinct().withColumn("_listed", F.lit(True))
+    # A campaign has one type, so (campaign, sku, type) holds both lookups and the
+    # cleaned listings are computed once for the two of them.
+    keys = listings.select("campaign_id", "sku", F.col("type").alias("_type")).distinct()
+    camp_types = keys.select("campaign_id", "_type").distinct()
+    listed = keys.select("campaign_id", "sku").withColumn("_listed", F.lit(True))
     df = triples.join(camp_types, "campaign_id", "left").join(listed, ["campaign_id", "sku"], "left")
     type_ok = F.coalesce(F.lower("subchannel") == F.lower("_type"), F.lit(False))
     outcome = (

@@ -189,43 +189,78 @@ def available_before_start(
     )
 
 
-def assortment_timeline(
-    campaigns: DataFrame, campaign_variants: DataFrame, variants: DataFrame, days: int = 30
-) -> DataFrame:
-    """Distinct SKUs available per campaign for every lead day 0..``days`` before its start.
+# Longest lead time whose days fit one bit each in a signed 64-bit mask without overflow.
+MASK_DAYS = 61
+
 
-    Each listing is available on a contiguous range of lead days: from the first
-    day it is not yet deleted (``ceil((start - modified)/day)`` for deleted rows)
-    up to the last day it already exists (``floor((start - created)/day)``). Only
-    those days are exploded, and a grid of every campaign x lead day fills the
-    days with no SKU as 0, so each campaign gets exactly ``days + 1`` rows.
+def _availability_spans(df: DataFrame, days: int):
+    """Per listing row, the first and last lead day (0..``days``) on which it is available.
+
+    A row is available from the first day it is not yet deleted
+    (``ceil((start - modified)/day)`` for deleted rows) up to the last day it
+    already exists (``floor((start - created)/day)``); ``hi`` is NULL without a
+    creation time, and ``lo > hi`` means never.
     """
-    df = _dated_listings(campaigns, campaign_variants, variants)
     day = F.lit(C.MICROS_PER_DAY)
     start_us = F.unix_micros("start")
     # least() skips NULLs, so a listing without a creation time is excluded explicitly.
-    last_day = F.when(
+    hi = F.when(
         F.col("created_ts").isNotNull(),
         F.least(F.lit(days).cast("long"), F.floor((start_us - F.unix_micros("created_ts")) / day)),
     )
     deleted = F.coalesce(F.col("is_deleted").cast("int") == 1, F.lit(False)) & F.col("modified_ts").isNotNull()
-    first_day = F.when(
+    lo = F.when(
         deleted, F.greatest(F.lit(0).cast("long"), F.ceil((start_us - F.unix_micros("modified_ts")) / day))
     ).otherwise(F.lit(0).cast("long"))
-    spans = (
-        df.select("campaign_id", "sku", first_day.alias("lo"), last_day.alias("hi"))
-        .where(F.col("hi").isNotNull() & (F.col("lo") <= F.col("hi")))
-        .distinct()
-    )
+    return lo, hi
+
+
+def assortment_timeline(
+    campaigns: DataFrame, campaign_variants: DataFrame, variants: DataFrame, days: int = 30
+) -> DataFrame:
+    """Distinct SKUs available per campaign for every lead day 0..``days`` before its start.
+
+    Up to ``MASK_DAYS`` lead days, each listing row becomes a bit mask of its
+    available days; masks are OR-ed per (campaign, SKU), so a SKU counts once per
+    day, and each day's bit is summed per campaign. That is two partial
+    aggregations in one pass over the listings, with no exploded rows and no
+    second pass for campaigns with no SKU on some days. Longer horizons explode
+    each listing's available days instead.
+    """
+    df = _dated_listings(campaigns, campaign_variants, variants)
+    lo, hi = _availability_spans(df, days)
+    if days > MASK_DAYS:
+        return _exploded_timeline(df, lo, hi, days)
+    one = F.lit(1).cast("long")
+    valid = hi.isNotNull() & (lo <= hi)
+    def bit(n):
+        return F.call_function("shiftleft", one, n.cast("int"))
+
+    mask = F.when(valid, bit(hi + 1) - bit(lo)).otherwise(0)
+    per_sku = df.groupBy("campaign_id", "sku").agg(F.bit_or(mask.cast("long")).alias("_mask"))
+    per_campaign = per_sku.groupBy("campaign_id").agg(*[
+        F.sum(F.shiftright("_mask", d).bitwiseAND(1)).alias(f"_d{d}") for d in range(days + 1)
+    ])
+    days_col = F.array(*[
+        F.struct(F.lit(d).alias("days_before_start"), F.col(f"_d{d}").cast("long").alias("available_skus"))
+        for d in range(days + 1)
+    ])
+    return per_campaign.select("campaign_id", F.inline(days_col))
+
+
+def _exploded_timeline(df: DataFrame, lo, hi, days: int) -> DataFrame:
+    """The timeline by exploding each distinct span's available days; any horizon."""
+    spans = df.select("campaign_id", "sku", lo.alias("lo"), hi.alias("hi")).distinct()
     counts = (
-        spans.select(
+        spans.where(F.col("hi").isNotNull() & (F.col("lo") <= F.col("hi")))
+        .select(
             "campaign_id", "sku",
             F.explode(F.sequence(F.col("lo").cast("int"), F.col("hi").cast("int"))).alias("days_before_start"),
         )
         .groupBy("campaign_id", "days_before_start")
         .agg(F.count_distinct("sku").alias("available_skus"))
     )
-    grid = df.select("campaign_id").distinct().select(
+    grid = spans.select("campaign_id").distinct().select(
         "campaign_id", F.explode(F.sequence(F.lit(0), F.lit(days))).alias("days_before_start")
     )
     return grid.join(counts, ["campaign_id", "days_before_start"], "left").select(

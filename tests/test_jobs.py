@@ -248,3 +248,16 @@ def test_combined_gate_pass_equals_each_gate(spark, odd_dir):
         "unique_listing_gate": listing_runs.unique_listing_gate(spark, odd_dir).first()["violations"],
         "deleted_before_start_gate": listing_runs.deleted_before_start_gate(spark, odd_dir).first()["violations"],
     }
+
+
+def test_timeline_bitmask_equals_exploded_days(spark, odd_dir):
+    from campaign_analytics.operators import listings
+    from campaign_analytics.plans.inputs import listing_sources
+    src = listing_sources(spark, odd_dir)
+    days = listings.MASK_DAYS
+    df = listings._dated_listings(*src)
+    lo, hi = listings._availability_spans(df, days)
+    assert rows(listings.assortment_timeline(*src, days=days)) == rows(listings._exploded_timeline(df, lo, hi, days))
+    longer = listings.assortment_timeline(*src, days=days + 5)
+    head = longer.where(F.col("days_before_start") <= days)
+    assert rows(head) == rows(listings.assortment_timeline(*src, days=days))
