@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from campaign_analytics.errors import DataQualityError
 from campaign_analytics.functions import columns as C
+from campaign_analytics.operators import reports
 from campaign_analytics.operators.listings import (
     EXTRACT_COLUMNS,
     join_listings,
@@ -123,31 +124,40 @@ def source_null_profile(tables: dict) -> DataFrame:
 SUMMARY_STATISTICS = ("count", "mean", "stddev", "min", "25%", "50%", "75%", "max")
 
 
+QUARTILES = {"25%": 0.25, "50%": 0.5, "75%": 0.75}
+
+
 def numeric_summary(df: DataFrame, cols) -> DataFrame:
     """Count, mean, sample deviation, min, exact quartiles and max per column, as doubles.
 
     Quartile q is the smallest value with at least a fraction q of the values at or
-    below it (``percentile_disc``). All statistics come from one aggregation pass.
+    below it. Moments and extremes come from one aggregation pass; quartiles come
+    from ``exact_quantiles``, which never gathers a column's values in one task. Both
+    are brought to long form (statistic, column, value) and pivoted over the eight
+    statistics, so no join between the two is needed.
     """
-    aggs = []
-    for i, c in enumerate(cols):
-        x = F.col(c)
-        aggs += [
-            F.count(x).cast("double").alias(f"s0_{i}"),
-            F.avg(x.cast("double")).alias(f"s1_{i}"),
-            F.stddev_samp(x.cast("double")).alias(f"s2_{i}"),
-            F.min(x).cast("double").alias(f"s3_{i}"),
-            F.expr(f"percentile_disc(0.25) WITHIN GROUP (ORDER BY `{c}`)").cast("double").alias(f"s4_{i}"),
-            F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY `{c}`)").cast("double").alias(f"s5_{i}"),
-            F.expr(f"percentile_disc(0.75) WITHIN GROUP (ORDER BY `{c}`)").cast("double").alias(f"s6_{i}"),
-            F.max(x).cast("double").alias(f"s7_{i}"),
-        ]
-    wide = df.agg(*aggs)
-    rows = F.array(*[
-        F.struct(F.lit(stat).alias("statistic"), *[F.col(f"s{k}_{i}").alias(c) for i, c in enumerate(cols)])
-        for k, stat in enumerate(SUMMARY_STATISTICS)
+    moments = {"count": F.count, "mean": F.avg, "stddev": F.stddev_samp, "min": F.min, "max": F.max}
+    wide = df.agg(*[
+        (fn(F.col(c)) if stat in ("count", "min", "max") else fn(F.col(c).cast("double"))).cast("double")
+        .alias(f"{stat}_{i}")
+        for stat, fn in moments.items() for i, c in enumerate(cols)
+    ])
+    cells = F.array(*[
+        F.struct(F.lit(stat).alias("statistic"), F.lit(i).alias("column_index"),
+                 (F.col(f"{stat}_{i}") if stat in moments else F.lit(None).cast("double")).alias("value"))
+        for stat in SUMMARY_STATISTICS for i in range(len(cols))
     ])
-    return wide.select(F.inline(rows))
+    names = F.create_map(*[x for label, q in QUARTILES.items() for x in (F.lit(q), F.lit(label))])
+    quartiles = reports.exact_quantiles(df, cols, QUARTILES.values()).select(
+        names[F.col("q")].alias("statistic"), "column_index", "value",
+    )
+    order = F.array(*[F.lit(stat) for stat in SUMMARY_STATISTICS])
+    return (
+        wide.select(F.inline(cells)).unionByName(quartiles)
+        .groupBy("statistic")
+        .agg(*[F.max(F.when(F.col("column_index") == i, F.col("value"))).alias(c) for i, c in enumerate(cols)])
+        .orderBy(F.array_position(order, F.col("statistic")))
+    )
 
 
 def listing_duplicate_count(campaigns: DataFrame, campaign_variants: DataFrame, variants: DataFrame) -> DataFrame:

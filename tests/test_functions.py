@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 from decimal import Decimal
 
 from hypothesis import given, settings
@@ -72,3 +73,30 @@ def test_option_index_runs_from_zero_without_gaps(spark, rows):
         by_q.setdefault(r["question_id"], []).append(r["nth_alt"])
     for idx in by_q.values():
         assert sorted(idx) == list(range(len(idx)))
+
+
+def brute_quantile(values, q):
+    """Smallest value with at least a fraction q of the values at or below it."""
+    values = sorted(values)
+    k = max(math.ceil(q * len(values)), 1)
+    return values[k - 1]
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.integers(-5, 40)), min_size=0, max_size=60),
+       st.integers(1, 7))
+def test_exact_quantiles_match_sorted_ranks(spark, xs, parts):
+    from campaign_analytics.operators import reports
+    # A hot value holding a third of the rows, NULLs, and a second column with fewer values.
+    hot = [7] * (len(xs) // 2)
+    rows = [(x, None if x is None or x % 3 else x * 0.5) for x in xs + hot]
+    df = spark.createDataFrame(rows, "a int, b double").repartition(parts)
+    probs = (0.0, 0.1, 0.25, 0.5, 0.75, 0.99, 1.0)
+    got = {(r["column_index"], r["q"]): r["value"] for r in reports.exact_quantiles(df, ["a", "b"], probs).collect()}
+    want = {}
+    for i in range(2):
+        col = [r[i] for r in rows if r[i] is not None]
+        for q in probs:
+            if col:
+                want[(i, q)] = float(brute_quantile(col, q))
+    assert got == want
