@@ -7,6 +7,7 @@ from campaign_analytics.functions.columns import (
     TEST_NAME_PATTERN,
     available_units,
     deleted_before,
+    discount_band,
     discount_fraction,
     effective_start,
     effective_stop,
@@ -23,6 +24,7 @@ __all__ = [
     "TEST_NAME_PATTERN",
     "available_units",
     "deleted_before",
+    "discount_band",
     "discount_fraction",
     "effective_start",
     "effective_stop",

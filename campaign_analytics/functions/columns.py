@@ -26,6 +26,7 @@ __all__ = [
     "has_test_name",
     "has_retired_name",
     "discount_fraction",
+    "discount_band",
     "season_of",
     "utc_date",
     "utc_year",
@@ -107,6 +108,18 @@ def discount_fraction(retail="retail_price", sale="sale_price") -> Column:
     return F.round(exact, 2).cast("double")
 
 
+def discount_band(retail="retail_price", sale="sale_price", width=10) -> Column:
+    """Lower bound, in whole percent, of the ``width``-percent band holding the discount.
+
+    The discount is the fraction of :func:`discount_fraction`, rounded half up
+    to 2 places in decimals, so the band of a 29% discount is 20 and that of a
+    price 3% above retail is -10. Banding stays in decimals, free of binary
+    rounding. NULL where the discount is NULL.
+    """
+    percent = F.round(F.try_divide(col(retail) - col(sale), col(retail)), 2) * F.lit(100)
+    return (F.floor(percent / F.lit(width)) * F.lit(width)).cast("int")
+
+
 def season_of(code="order_season") -> Column:
     """Named season from the last character of a season code, NULL for anything else."""
     last = F.substring(col(code), -1, 1)

@@ -118,6 +118,33 @@ def sell_through(facts: DataFrame, dim: DataFrame) -> DataFrame:
     )
 
 
+def sell_through_by_discount(facts: DataFrame, dim: DataFrame, width: int = 10) -> DataFrame:
+    """Sell-through per discount band, relating the depth of a discount to sales.
+
+    Each campaign product record is banded by its discount off MSRP
+    (:func:`~campaign_analytics.functions.columns.discount_band`, NULL kept as a
+    band of its own). A (campaign, SKU, band) group offers the largest stock of
+    its records and sells the distinct lines of all of them. Lines are counted
+    per product before they meet the product table, so a hot product is
+    aggregated map-side and never joined line by line; the band rollup is a
+    second, small aggregation over groups.
+    """
+    per_product = lines_per_product(facts).select("campaign_product_id", "lines")
+    groups = (
+        dim.select("campaign_product_id", "campaign_id", "sku", "total_stock",
+                   C.discount_band("msrp", "sale_price", width).alias("discount_band"))
+        .join(per_product, "campaign_product_id", "left")
+        .groupBy("campaign_id", "sku", "discount_band")
+        .agg(F.max("total_stock").alias("stock"), F.coalesce(F.sum("lines"), F.lit(0)).alias("lines"))
+    )
+    return (
+        groups.groupBy("discount_band")
+        .agg(F.count(F.lit(1)).alias("groups"), F.sum("stock").alias("stock"),
+             F.sum("lines").cast("long").alias("lines"))
+        .withColumn("rate", F.when(F.col("stock") != 0, F.col("lines") / F.col("stock")))
+    )
+
+
 def daily_campaign_sales(facts: DataFrame, dim: DataFrame) -> DataFrame:
     """Distinct lines per campaign and UTC sale date."""
     per_day = (

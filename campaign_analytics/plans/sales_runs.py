@@ -67,6 +67,11 @@ def campaign_sell_through(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.campaign_sell_through(facts, dim)
 
 
+def sell_through_by_discount(spark: SparkSession, data_dir: str) -> DataFrame:
+    facts, dim = tables(spark, data_dir, "line_item_facts", "campaign_product_dim")
+    return sales.sell_through_by_discount(facts, dim)
+
+
 def daily_campaign_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     facts, dim = tables(spark, data_dir, "line_item_facts", "campaign_product_dim")
     return sales.daily_campaign_sales(facts, dim)

@@ -100,3 +100,14 @@ def test_exact_quantiles_match_sorted_ranks(spark, xs, parts):
             if col:
                 want[(i, q)] = float(brute_quantile(col, q))
     assert got == want
+
+
+def test_discount_band(spark):
+    money = T.DecimalType(12, 2)
+    schema = T.StructType([T.StructField("retail_price", money), T.StructField("sale_price", money)])
+    # 29% -> 20; 30% exactly -> 30; 9.5% rounds half up to 10%; 9.4% -> 0; 3% above retail -> -10;
+    # zero retail and a missing price have no band; a full giveaway is 100.
+    pairs = [(100, 71), (10, 7), (200, 181), (1000, 906), (100, 103), (0, 5), (40, None), (25, 0)]
+    df = spark.createDataFrame([(Decimal(str(r)), None if s is None else Decimal(str(s))) for r, s in pairs], schema)
+    got = [r[0] for r in df.select(C.discount_band()).collect()]
+    assert got == [20, 30, 10, 0, -10, None, None, 100]
