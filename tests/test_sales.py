@@ -55,3 +55,11 @@ def test_sell_through_by_discount_matches_brute_force(spark):
            for r in sales.sell_through_by_discount(facts, dim).collect()}
     assert got == expected
     assert set(got) == {20, 30, 50, -10, None}
+
+
+def test_sell_through_by_discount_reads_two_fact_columns_in_the_jvm(spark, small_dir):
+    from campaign_analytics.plans import sales_runs
+
+    plan = sales_runs.sell_through_by_discount(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<line_item_id:bigint,campaign_product_id:bigint>" in plan
+    assert "EvalPython" not in plan and "PythonUDF" not in plan
