@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from campaign_analytics.llm.licenses import scan_licenses
 from campaign_analytics.llm.line_dedup import drop_shared_lines
 from campaign_analytics.llm.mixing import mix_sources
+from campaign_analytics.llm.near_duplicates import near_duplicate_groups
 from campaign_analytics.llm.packing import pack_documents
 from campaign_analytics.llm.quality_rules import score_quality
 
@@ -51,3 +52,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in training sequences of 2,048 tokens."""
     return pack_documents(table(spark, data_dir, "documents"), capacity=2048)
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to."""
+    return near_duplicate_groups(table(spark, data_dir, "documents"))
