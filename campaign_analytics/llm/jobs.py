@@ -7,12 +7,14 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from campaign_analytics.llm.language_model import score_texts
 from campaign_analytics.llm.licenses import scan_licenses
 from campaign_analytics.llm.line_dedup import drop_shared_lines
 from campaign_analytics.llm.mixing import mix_sources
 from campaign_analytics.llm.near_duplicates import near_duplicate_groups
 from campaign_analytics.llm.packing import pack_documents
 from campaign_analytics.llm.quality_rules import score_quality
+from campaign_analytics.llm.toxicity import score_toxicity, train
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -57,3 +59,20 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near duplicates that each document belongs to."""
     return near_duplicate_groups(table(spark, data_dir, "documents"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
+    """Toxicity of every document; a third of the documents, by checksum of the id, is kept out of training."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    docs = table(spark, data_dir, "documents")
+    model = train(docs, table(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"), "worst_sentence")
+
+
+def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document; a fifth, by checksum of the id, is kept out of training."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    docs = table(spark, data_dir, "documents")
+    scored = score_texts(docs, docs.where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])

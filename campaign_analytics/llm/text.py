@@ -96,14 +96,14 @@ class Words:
 
     ``start`` and ``end`` are places in ``data``, ``row`` is the text's number,
     ``first`` each text's first word (with one more entry at the end) and
-    ``count`` its number of words.
+    ``count`` its number of words. ``between`` tells which bytes separate words.
     """
 
-    def __init__(self, column: pa.Array, lower: bool = False):
+    def __init__(self, column: pa.Array, lower: bool = False, between: np.ndarray = SPACE):
         data, self.offsets = column_bytes(column)
         self.data = LOWER[data] if lower else data
         n = len(data)
-        inside = ~SPACE[data]
+        inside = ~between[data]
         cut = np.zeros(n + 1, bool)
         cut[self.offsets] = True
         starts = inside.copy()
