@@ -12,8 +12,10 @@ from campaign_analytics.llm.licenses import scan_licenses
 from campaign_analytics.llm.line_dedup import drop_shared_lines
 from campaign_analytics.llm.mixing import mix_sources
 from campaign_analytics.llm.near_duplicates import near_duplicate_groups
+from campaign_analytics.llm.nearest_neighbours import nearest
 from campaign_analytics.llm.packing import pack_documents
 from campaign_analytics.llm.quality_rules import score_quality
+from campaign_analytics.llm.repeated_spans import drop_repeated_spans
 from campaign_analytics.llm.toxicity import score_toxicity, train
 
 
@@ -76,3 +78,14 @@ def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents")
     scored = score_texts(docs, docs.where(~held_out))
     return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors for every twentieth vector, searched among all."""
+    return nearest(table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def repeated_span_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the words removed because 13 or more in a row stand in an earlier document, and a digest of the rest."""
+    return drop_repeated_spans(table(spark, data_dir, "documents"), k=13) \
+        .select("doc_id", "n_words", "n_removed", sha256_of("text").alias("kept_sha256"))

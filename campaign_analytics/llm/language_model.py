@@ -29,7 +29,7 @@ END, OTHER = 0, 1
 LOOKUP_SHARE = 1e-6
 
 #: Distinct values that a task gathers before it merges them.
-MERGE_AT = 4_000_000
+MERGE_AT = 2_000_000
 
 
 def counted(values: Callable[[pa.RecordBatch], np.ndarray], name: str):

@@ -120,16 +120,20 @@ class Words:
         return span_hashes(self.data, self.start, self.end)
 
 
-def windows(words: Words, hashes: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """First word and hash of every run of ``k`` words that lies in one text."""
-    n = len(hashes) - k + 1
-    if n <= 0:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+def rolling(hashes: np.ndarray, k: int) -> np.ndarray:
+    """A hash of every run of ``k`` hashes."""
+    n = max(0, len(hashes) - k + 1)
     value = hashes[:n].copy()
     for i in range(1, k):
         value = value * _STEP + hashes[i:i + n]
-    inside = np.flatnonzero(words.row[:n] == words.row[k - 1:])
-    return inside, mix(value[inside])
+    return mix(value)
+
+
+def windows(words: Words, hashes: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """First word and hash of every run of ``k`` words that lies in one text."""
+    value = rolling(hashes, k)
+    inside = np.flatnonzero(words.row[:len(value)] == words.row[k - 1:][:len(value)])
+    return inside, value[inside]
 
 
 def sums_by_row(values: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray:
