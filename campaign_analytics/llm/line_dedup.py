@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from campaign_analytics.llm.staging import staged
+
 BLANKS = " \t\n\x0b\x0c\r"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -25,8 +27,9 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1,
     """Documents without the lines whose key is found in ``min_docs`` documents or more.
 
     Lines are exploded and hashed, documents are counted per hash, and a text is
-    put together again from the positions that stay. Only hashes and positions
-    are shuffled for the counts; the positions to drop then meet their text once.
+    put together again from the positions that stay. Hashes and positions are
+    written once, for the count and for the look-up; the positions to drop then meet
+    their text.
 
     Returns ``doc_id``, ``text``, ``n_lines`` (before), ``n_dropped`` and the
     columns named in ``carry``. A null or empty text is one empty line. Keys
@@ -34,13 +37,12 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1,
     ``doc_id`` are one document when counting; rows without one are not counted
     and keep their lines. Other columns of ``docs`` are ignored.
     """
-    lines = (
+    lines = staged(
         docs.where(F.col("doc_id").isNotNull())
         .select("doc_id", F.posexplode(lines_of(F.col("text"))).alias("position", "line"))
         .withColumn("key", line_key(F.col("line")))
         .where(F.length("key") >= max(1, min_chars))
-        .select("doc_id", "position", F.xxhash64("key").alias("line_hash"))
-    )
+        .select("doc_id", "position", F.xxhash64("key").alias("line_hash")), "line_hashes")
     shared = lines.groupBy("line_hash").agg(F.count_distinct("doc_id").alias("n_docs")).where(F.col("n_docs") >= min_docs)
     dropped = (
         lines.join(shared, "line_hash", "left_semi")
