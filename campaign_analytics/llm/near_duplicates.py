@@ -2,7 +2,7 @@
 
 Documents become sets of hashed five-word shingles. Equal sets are one class.
 Classes meet in tiles, made of those that share a key of three minimum hashes;
-within a tile only sizes in reach of each other are paired. Each set has a
+within a tile only size bands in reach of each other are paired. Each set has a
 bitmap signature: comparing two by bit counts gives an upper bound of their
 overlap, and only pairs that pass it are intersected exactly as sorted arrays.
 
@@ -31,7 +31,10 @@ _FACTORS = mix(np.arange(1, KEYS * HASHES_PER_KEY + 1, dtype=np.uint64)) | np.ui
 _KEY_SALT = mix(np.arange(7001, 7001 + KEYS, dtype=np.uint64))
 
 #: Rounds that link a tile's documents to a common leader before all remaining pairs are tried.
-LEADER_ROUNDS = 3
+LEADER_ROUNDS = 2
+
+#: Rows of a tile that are compared with as many others at a time.
+PART_ROWS = 1000
 
 
 def shingle_sets(column: pa.Array, k: int) -> Iterator[np.ndarray]:
@@ -64,23 +67,53 @@ def tile_keys(shingles: np.ndarray) -> np.ndarray:
 
 
 def bitmap(shingles: np.ndarray) -> bytes:
-    """Per bit, whether an odd number of shingles falls on it; about one bit for each shingle, 64 at least."""
-    bits = max(6, int(len(shingles) - 1).bit_length())
-    odd = np.bincount((shingles >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits) & 1
+    """Per bit, whether an odd number of shingles falls on it; two to four bits for each shingle, 64 at least.
+
+    A bitmap of half the length is the first half xor the second.
+    """
+    bits = 1 << max(6, int(len(shingles) - 1).bit_length() + 1)
+    odd = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).tobytes()
 
 
-def most_overlap(a: bytes, b: bytes, n_a: int, n_b: int) -> int:
+def most_overlap(differing, n_a, n_b):
     """Upper bound of the overlap of two sets: every differing bit takes a shingle that only one of them has."""
-    x, y = (np.frombuffer(s, np.uint8) for s in sorted((a, b), key=len))
-    if len(y) > len(x):
-        # Neighbouring bits of the longer bitmap share a bit of the shorter one.
-        bits = np.unpackbits(y).reshape(len(x) * 8, -1).sum(axis=1) & 1
-        y = np.packbits(bits.astype(np.uint8))
-    return (n_a + n_b - int(np.bitwise_count(x ^ y).sum())) // 2
+    return (n_a + n_b - differing) // 2
+
 
+def close_pairs(ids: np.ndarray, n: np.ndarray, component: np.ndarray, part: np.ndarray, bits: list[bytes], percent: int) -> np.ndarray:
+    """Pairs of different components in a tile that the bit counts allow to reach the similarity.
 
-def linked(overlap: int, n_a: int, n_b: int, percent: int) -> bool:
+    Sets fall into bands by the length of their bitmap. Sets in reach of each other
+    are in one band or in neighbouring ones. With two parts, only rows of different
+    parts are paired.
+    """
+    size, found = np.array([len(b) for b in bits]), [np.zeros((0, 2), np.int64)]
+    across = part.min() != part.max()
+    for width in np.unique(size):
+        own, longer = np.flatnonzero(size == width), np.flatnonzero(size == 2 * width)
+        rows = np.concatenate([own, longer])
+        if len(rows) < 2:
+            continue
+        maps = np.frombuffer(b"".join(bits[i] for i in own), np.uint64).reshape(len(own), -1)
+        if len(longer):
+            halves = np.frombuffer(b"".join(bits[i] for i in longer), np.uint64).reshape(len(longer), 2, -1)
+            maps = np.concatenate([maps, halves[:, 0] ^ halves[:, 1]])
+        step = max(1, (1 << 21) // maps.size)
+        for i in range(0, len(own), step):
+            one = np.arange(i, min(i + step, len(own)))
+            differing = np.bitwise_count(maps[one, None] ^ maps[None]).sum(axis=2, dtype=np.int64)
+            n_a, n_b = n[rows[one], None], n[rows]
+            near = linked(most_overlap(differing, n_a, n_b), n_a, n_b, percent) & (one[:, None] < np.arange(len(rows))) \
+                & (component[rows[one], None] != component[rows])
+            if across:
+                near &= part[rows[one], None] != part[rows]
+            x, y = np.nonzero(near)
+            found.append(ids[np.column_stack([rows[one[x]], rows[y]])])
+    return np.concatenate(found)
+
+
+def linked(overlap, n_a, n_b, percent: int):
     return 100 * overlap >= percent * (n_a + n_b - overlap)
 
 
@@ -114,17 +147,8 @@ def sorted_sets(docs: DataFrame, wanted: DataFrame, k: int) -> DataFrame:
         .mapInArrow(build, "class_id long, shingles binary").dropDuplicates(["class_id"])
 
 
-def verified(pairs: DataFrame, classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of classes whose sets reach the similarity."""
-    def both(table: DataFrame, *columns: str) -> list[DataFrame]:
-        return [table.select(F.col("class_id").alias(s), *[F.col(c).alias(f"{c}_{s}") for c in columns]) for s in "ab"]
-
-    def bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            x = [batch.column(c).to_pylist() for c in ("bits_a", "bits_b", "n_shingles_a", "n_shingles_b")]
-            keep = [linked(most_overlap(*r), r[2], r[3], percent) for r in zip(*x)]
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
     def intersected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -134,10 +158,8 @@ def verified(pairs: DataFrame, classes: DataFrame, sets: DataFrame, percent: int
                 keep.append(linked(both_have, len(x), len(y), percent))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    of_a, of_b = both(classes, "n_shingles", "bits")
-    near = pairs.join(of_a, "a").join(of_b, "b").mapInArrow(bounded, "a long, b long")
-    of_a, of_b = both(sets, "shingles")
-    return near.join(of_a, "a").join(of_b, "b").mapInArrow(intersected, "a long, b long")
+    of_a, of_b = (sets.select(F.col("class_id").alias(s), F.col("shingles").alias(f"shingles_{s}")) for s in "ab")
+    return pairs.join(of_a, "a").join(of_b, "b").mapInArrow(intersected, "a long, b long")
 
 
 def leader_pairs(tiles: DataFrame, turn: int) -> DataFrame:
@@ -152,26 +174,48 @@ def leader_pairs(tiles: DataFrame, turn: int) -> DataFrame:
     )
 
 
-def open_pairs(tiles: DataFrame, percent: int) -> DataFrame:
-    """All pairs of different components that share a tile and whose sizes allow a link.
+def open_pairs(tiles: DataFrame, sketches_met: DataFrame, percent: int) -> DataFrame:
+    """All pairs of different components that share a tile and pass the bound of their bitmaps.
 
-    One side is always outside the tile's largest component, so a large group
-    that already hangs together is not paired with itself.
+    A large tile is dealt into parts; each pair of parts is a cell of its own, so no
+    task holds more than two parts. Pairs are formed and tested inside a cell, and
+    only those that pass become rows.
     """
-    by_component = tiles.groupBy("tile", "component").agg(F.count(F.lit(1)).alias("n"))
-    mixed = by_component.groupBy("tile").agg(F.max(F.struct("n", "component")).alias("most"), F.count(F.lit(1)).alias("n_components")) \
-        .where(F.col("n_components") > 1).select("tile", F.col("most.component").alias("largest"))
-    rows = tiles.join(mixed, "tile")
-    few = rows.where(F.col("component") != F.col("largest")).select(
-        "tile", F.col("class_id").alias("b"), F.col("component").alias("component_b"), F.col("n_shingles").alias("n_b"))
-    low, high = F.least("n_shingles", "n_b"), F.greatest("n_shingles", "n_b")
-    return (
-        rows.join(few, "tile")
-        .where((F.col("component") != F.col("component_b")) & (100 * low >= percent * high)
-               & ((F.col("component") == F.col("largest")) | (F.col("class_id") < F.col("b"))))
-        .select(F.least("class_id", "b").alias("a"), F.greatest("class_id", "b").alias("b")).distinct()
+    mixed = tiles.groupBy("tile").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high")) \
+        .where(F.col("low") != F.col("high")).select("tile", F.ceil(F.col("n") / PART_ROWS).cast("int").alias("parts"))
+    cells = (
+        tiles.select("tile", "class_id", "component").join(mixed, "tile").join(sketches_met, "class_id")
+        .withColumn("part", F.pmod(F.xxhash64("class_id"), F.col("parts")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .select(F.xxhash64("tile", F.least("part", "other"), F.greatest("part", "other")).alias("cell"),
+                "class_id", "component", "part", "n_shingles", "bits")
     )
 
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def pairs(rows: pa.Table) -> pa.RecordBatch:
+            ids, component, part, n = (rows[c].to_numpy() for c in ("class_id", "component", "part", "n_shingles"))
+            bits, cell = rows["bits"].to_pylist(), rows["cell"].to_numpy()
+            cut = np.flatnonzero(np.diff(cell)) + 1
+            found = [close_pairs(ids[i:j], n[i:j], component[i:j], part[i:j], bits[i:j], percent)
+                     for i, j in zip(np.append(0, cut), np.append(cut, len(cell))) if j - i > 1]
+            both = np.unique(np.sort(np.concatenate(found), axis=1), axis=0) if found else np.zeros((0, 2), np.int64)
+            return pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], ["a", "b"])
+
+        # A cell can go on in the next batch: its rows wait for it.
+        waiting = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            rows = pa.concat_tables([waiting, rows]) if waiting is not None else rows
+            cell = rows["cell"].to_numpy()
+            last = int(np.searchsorted(cell, cell[-1])) if len(cell) else 0
+            if last:
+                yield pairs(rows.slice(0, last))
+            waiting = rows.slice(last)
+        if waiting is not None and waiting.num_rows:
+            yield pairs(waiting)
+
+    return cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(compare, "a long, b long").distinct()
+
 
 def near_duplicate_groups(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFrame:
     """The group of near duplicates of every document.
@@ -207,10 +251,10 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, words: int = 5) ->
     for turn in range(LEADER_ROUNDS + 1):
         grouped = tiles.join(groups.withColumnRenamed("node", "class_id"), "class_id", "left") \
             .withColumn("component", F.coalesce("component", "class_id"))
-        pairs = staged(leader_pairs(grouped, turn) if turn < LEADER_ROUNDS else open_pairs(grouped, percent), "pairs")
+        pairs = staged(leader_pairs(grouped, turn) if turn < LEADER_ROUNDS else open_pairs(grouped, met_classes, percent), "pairs")
         if pairs.isEmpty():
             break
-        links = verified(pairs, met_classes, sets, percent)
+        links = verified(pairs, sets, percent)
         groups = connected_components(links.union(groups.where("node != component")))
     return (
         sketched.select("doc_id", "n_shingles")
