@@ -26,12 +26,11 @@ def row_width(schema: T.StructType) -> int:
 def broadcast_if_small(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> tuple[DataFrame, bool]:
     """``(df marked for broadcast, True)`` when its estimated size is at most ``max_bytes``.
 
-    The check counts at most ``max_bytes / row width + 1`` rows, so it stops
-    early on a large table, which comes back unchanged with ``False`` for a
-    shuffle join.
+    The check is a plain count: each task sends one number. A larger table comes
+    back unchanged with ``False``, for a shuffle join.
     """
     max_rows = max(1, max_bytes // row_width(df.schema))
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if df.count() <= max_rows:
         return F.broadcast(df), True
     return df, False
 

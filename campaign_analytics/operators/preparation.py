@@ -19,11 +19,16 @@ def numeric_columns(df: DataFrame, exclude=("campaign_id",)) -> list[str]:
 
 
 def fill_values(df: DataFrame, cols, strategy: str = "mean") -> dict:
-    """Mean or exact interpolated median of the non-NULL values of each column."""
+    """Mean or exact interpolated median of the non-NULL values of each column.
+
+    A column with one value is filled with just that value, which a computed mean
+    can miss in its last digit.
+    """
     if strategy not in ("mean", "median"):
         raise ValueError(f"unknown strategy {strategy!r}")
     fn = F.avg if strategy == "mean" else F.median
-    row = df.agg(*[fn(quoted(c).cast("double")).alias(c) for c in cols]).first()
+    values = {c: quoted(c).cast("double") for c in cols}
+    row = df.agg(*[F.when(F.min(x) == F.max(x), F.min(x)).otherwise(fn(x)).alias(c) for c, x in values.items()]).first()
     return {c: row[c] for c in cols}
 
 

@@ -13,7 +13,7 @@ from campaign_analytics.operators import campaigns as camp_ops
 from campaign_analytics.operators import features as feat_ops
 from campaign_analytics.operators import preparation as prep
 from campaign_analytics.operators import products as prod_ops
-from campaign_analytics.operators import reports
+from campaign_analytics.operators import quality, reports
 from campaign_analytics.plans import storage
 from campaign_analytics.plans.inputs import output_dir, run_date, snapshot, tables
 from campaign_analytics.plans.listing_runs import cleaned_listings
@@ -54,6 +54,13 @@ def listing_features(spark: SparkSession, data_dir: str, as_of=None, out_dir: st
     return storage.read_dated(spark, out, day).drop("as_of")
 
 
+def feature_null_profile(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Rows and NULLs of every column of the product features and of the listing features of ``as_of``."""
+    day = run_date(spark, data_dir, as_of)
+    return quality.source_null_profile({
+        "product_features": features_for(spark, data_dir, day), "listing_features": listing_features_for(spark, data_dir, day)})
+
+
 def feature_key_conflicts(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     return prod_ops.feature_key_conflicts(features_for(spark, data_dir, run_date(spark, data_dir, as_of)))
 

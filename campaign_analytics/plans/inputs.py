@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from campaign_analytics.plans import storage
 from campaign_analytics.sources import check_as_of, latest_snapshot_date, read_snapshot, read_table
-from campaign_analytics.sources.schemas import SCHEMAS
-from campaign_analytics.sources.tables import table_path
+from campaign_analytics.sources.tables import table_path, table_schema
 
 
 def tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -35,7 +34,7 @@ def run_date(spark: SparkSession, data_dir: str, as_of=None):
 def snapshot(spark: SparkSession, data_dir: str, as_of):
     """The product snapshot rows of exactly ``as_of``; the date filter reaches the scan."""
     return read_snapshot(spark, table_path(data_dir, "product_snapshots"), as_of,
-                         schema=SCHEMAS["product_snapshots"])
+                         schema=table_schema(spark, data_dir, "product_snapshots"))
 
 
 def output_dir(spark: SparkSession, name: str, out_dir: str | None = None) -> str:

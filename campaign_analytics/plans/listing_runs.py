@@ -9,6 +9,7 @@ return what they wrote; the others return a plan for the caller's action.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from campaign_analytics.operators import channels
 from campaign_analytics.operators import features as feat_ops
@@ -34,31 +35,41 @@ def gate_counts(extract: DataFrame) -> dict:
     return {k: int(v) for k, v in quality.listing_gate_violations(extract).first().asDict().items()}
 
 
-def run_gates(extract: DataFrame, strict: bool) -> dict:
-    """Gate counts; in strict mode a non-zero count raises with a sample of offending rows."""
-    counts = gate_counts(extract)
+def assert_clean(listings: DataFrame) -> None:
+    """Raise with a sample of offending rows if cleaned listings repeat a key or hold a row deleted before its start."""
+    quality.assert_unique(listings)
+    quality.assert_none_deleted_before_start(listings)
+
+
+def cleaned_listing_gates(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Violations of both checks on the cleaned listings; in strict mode any violation raises."""
+    listings = cleaned_listings(spark, data_dir)
     if strict:
-        if counts["unique_listing_gate"]:
-            quality.assert_unique(extract)
-        if counts["deleted_before_start_gate"]:
-            quality.assert_none_deleted_before_start(extract)
-    return counts
+        assert_clean(listings)
+    unique = quality.unique_key_violations(listings).select(F.lit("unique_listing").alias("check_name"), "violations")
+    deleted = quality.deleted_before_start_violations(listings) \
+        .select(F.lit("none_deleted_before_start").alias("check_name"), "violations")
+    return unique.union(deleted)
 
 
 def write_listings(spark: SparkSession, data_dir: str, out: str, strict: bool = False) -> dict:
     """Write ``out/campaign_listings`` and the gate report ``out/_gates``; return the gate counts.
 
     The extract is staged once in a scratch folder, so the gates and the cleaning
-    read the joined rows instead of joining the sources again. In strict mode a
-    failed gate raises before any table is written.
+    read the joined rows instead of joining the sources again. The report counts the
+    raw extract. In strict mode the cleaned listings are checked, so rows that
+    cleaning removes do not fail a run; a failure raises before any table is written.
     """
     campaigns, cv, variants = listing_sources(spark, data_dir)
     scratch = storage.new_run_dir(spark, "listing_extract")
     storage.write_table(list_ops.listing_extract(campaigns, cv, variants), scratch)
     try:
         extract = spark.read.parquet(scratch)
-        gates = run_gates(extract, strict)
-        storage.write_table(list_ops.clean_listings(extract), f"{out}/campaign_listings")
+        gates = gate_counts(extract)
+        listings = list_ops.clean_listings(extract)
+        if strict:
+            assert_clean(listings)
+        storage.write_table(listings, f"{out}/campaign_listings")
         storage.write_json(spark, gates, f"{out}/_gates")
     finally:
         storage.remove_own(spark, scratch)

@@ -7,7 +7,7 @@ import json
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -42,15 +42,21 @@ def write_dated(df: DataFrame, path: str, as_of, date_col: str = "as_of") -> Non
     """Write ``df`` as the ``date_col = as_of`` partition of ``path``, replacing only that date.
 
     Dynamic partition overwrite stages the files and swaps the one partition at
-    commit, so a rerun after a failure leaves the same table.
+    commit, so a rerun after a failure leaves the same table. It leaves a partition
+    alone that gets no rows, so an empty result is written there by itself: the date
+    then has none, and the table keeps its columns.
     """
+    written = Observation()
     (
-        df.withColumn(date_col, F.lit(as_of).cast("date"))
+        df.observe(written, F.count(F.lit(1)).alias("n"))
+        .withColumn(date_col, F.lit(as_of).cast("date"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(date_col)
         .parquet(path)
     )
+    if not written.get["n"]:
+        df.sparkSession.createDataFrame([], df.schema).write.mode("overwrite").parquet(f"{path}/{date_col}={as_of}")
 
 
 def read_dated(spark: SparkSession, path: str, as_of=None, date_col: str = "as_of") -> DataFrame:

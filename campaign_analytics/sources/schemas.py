@@ -1,7 +1,8 @@
 """Declared schemas of the source tables.
 
-Reading with a declared schema means a renamed or retyped column fails at the
-scan instead of deep inside a job, and Spark skips schema inference.
+Readers compare the declared columns with those of the files, so a renamed column
+fails at once instead of reading as NULL. Product snapshots may hold any number of
+embedding columns; all that the files have are read.
 """
 
 from pyspark.sql import types as T

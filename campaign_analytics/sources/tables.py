@@ -3,27 +3,42 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from campaign_analytics.sources.schemas import SCHEMAS
 
+EMBEDDING_COLUMN = re.compile(r"product_doc2vec_index_.*_value$")
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Location of one source table below ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a source table with its declared schema.
+def table_schema(spark: SparkSession, data_dir: str, name: str) -> StructType:
+    """The declared schema of a source table, checked against its files.
 
-    Tables without a declared schema are read with the schema stored in the files.
+    Raises ``ValueError`` naming the declared columns that the files lack. Product
+    snapshots keep all columns of the files, in their order, since the number of
+    embedding columns varies.
     """
-    reader = spark.read
-    if name in SCHEMAS:
-        reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(data_dir, name))
+    stored = spark.read.parquet(table_path(data_dir, name)).schema
+    declared = SCHEMAS.get(name, stored)
+    missing = [c for c in declared.names if c not in stored.names and not EMBEDDING_COLUMN.match(c)]
+    if missing:
+        raise ValueError(f"{table_path(data_dir, name)} lacks the columns {', '.join(missing)}")
+    if name != "product_snapshots":
+        return declared
+    return StructType([declared[f.name] if f.name in declared.names else f for f in stored])
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a source table with its checked schema (see ``table_schema``)."""
+    return spark.read.schema(table_schema(spark, data_dir, name)).parquet(table_path(data_dir, name))
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
