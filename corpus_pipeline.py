@@ -49,8 +49,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix of sources takes it, to the nearest whole time."""
     times = mix_sources(docs).where(F.col("size") > 0).groupBy("doc_id") \
         .agg(F.max(F.round(F.col("taken") / F.col("size")).cast("int")).alias("times")).where(F.col("times") > 0)
-    return docs.join(broadcast_small(staged(times, "mix_times")), "doc_id") \
-        .withColumn("times", F.explode(F.sequence(F.lit(1), F.col("times")))).select(*docs.columns)
+    taken = times.select("doc_id", F.explode(F.sequence(F.lit(1), F.col("times")))).select("doc_id")
+    return docs.join(broadcast_small(staged(taken, "mix_taken")), "doc_id").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
