@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from campaign_analytics.llm.components import connected_components
@@ -30,8 +30,8 @@ HASHES_PER_KEY = 3
 _FACTORS = mix(np.arange(1, KEYS * HASHES_PER_KEY + 1, dtype=np.uint64)) | np.uint64(1)
 _KEY_SALT = mix(np.arange(7001, 7001 + KEYS, dtype=np.uint64))
 
-#: Rounds that link a tile's documents to a common leader before all remaining pairs are tried.
-LEADER_ROUNDS = 2
+#: Likeliest partners that a document is compared with before all remaining pairs are tried.
+PARTNERS = 8
 
 #: Rows of a tile that are compared with as many others at a time.
 PART_ROWS = 1000
@@ -81,14 +81,16 @@ def most_overlap(differing, n_a, n_b):
     return (n_a + n_b - differing) // 2
 
 
-def close_pairs(ids: np.ndarray, n: np.ndarray, component: np.ndarray, part: np.ndarray, bits: list[bytes], percent: int) -> np.ndarray:
-    """Pairs of different components in a tile that the bit counts allow to reach the similarity.
+def close_pairs(n: np.ndarray, component: np.ndarray, part: np.ndarray, keys: np.ndarray, tile: int, bits: list[bytes],
+                percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows of different components in a tile that the bit counts allow to reach the similarity.
 
     Sets fall into bands by the length of their bitmap. Sets in reach of each other
     are in one band or in neighbouring ones. With two parts, only rows of different
-    parts are paired.
+    parts are paired. Of all tiles that two rows share, the one of their first common
+    key gives the pair. Returns the pairs and the highest similarity that each can have.
     """
-    size, found = np.array([len(b) for b in bits]), [np.zeros((0, 2), np.int64)]
+    size, found, likeness = np.array([len(b) for b in bits]), [np.zeros((0, 2), np.int64)], [np.zeros(0)]
     across = part.min() != part.max()
     for width in np.unique(size):
         own, longer = np.flatnonzero(size == width), np.flatnonzero(size == 2 * width)
@@ -109,8 +111,13 @@ def close_pairs(ids: np.ndarray, n: np.ndarray, component: np.ndarray, part: np.
             if across:
                 near &= part[rows[one], None] != part[rows]
             x, y = np.nonzero(near)
-            found.append(ids[np.column_stack([rows[one[x]], rows[y]])])
-    return np.concatenate(found)
+            pairs = np.column_stack([rows[one[x]], rows[y]])
+            same = keys[pairs[:, 0]] == keys[pairs[:, 1]]
+            here = keys[pairs[:, 0], same.argmax(axis=1)] == tile
+            pairs, overlap = pairs[here], most_overlap(differing[x, y], n_a[x, 0], n_b[y])[here]
+            found.append(pairs)
+            likeness.append(overlap / (n[pairs].sum(axis=1) - overlap))
+    return np.concatenate(found), np.concatenate(likeness)
 
 
 def linked(overlap, n_a, n_b, percent: int):
@@ -162,10 +169,9 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(of_a, "a").join(of_b, "b").mapInArrow(intersected, "a long, b long")
 
 
-def leader_pairs(tiles: DataFrame, turn: int) -> DataFrame:
+def leader_pairs(tiles: DataFrame) -> DataFrame:
     """Each class with the leader of another component that it meets in most tiles; one pair per class at most."""
-    rank = F.struct(F.lit(0) if turn == 0 else F.xxhash64("class_id", F.lit(turn)), "class_id", "component")
-    leaders = tiles.groupBy("tile").agg(F.min(rank).alias("leader"))
+    leaders = tiles.groupBy("tile").agg(F.min(F.struct("class_id", "component")).alias("leader"))
     return (
         tiles.join(leaders, "tile").where(F.col("component") != F.col("leader.component"))
         .groupBy("class_id", F.col("leader.class_id").alias("b")).agg(F.count(F.lit(1)).alias("n"))
@@ -174,12 +180,20 @@ def leader_pairs(tiles: DataFrame, turn: int) -> DataFrame:
     )
 
 
-def open_pairs(tiles: DataFrame, sketches_met: DataFrame, percent: int) -> DataFrame:
-    """All pairs of different components that share a tile and pass the bound of their bitmaps.
+def likeliest(pairs: np.ndarray, likeness: np.ndarray, most: int) -> np.ndarray:
+    """Numbers of the pairs that are among the ``most`` likeliest of their first row."""
+    order = np.lexsort((-likeness, pairs[:, 0]))
+    first = pairs[order, 0]
+    return order[np.arange(len(order)) - np.searchsorted(first, first) < most]
+
+
+def open_pairs(tiles: DataFrame, sketches_met: DataFrame, percent: int, most: int | None = None) -> DataFrame:
+    """Pairs of different components that share a tile and pass the bound of their bitmaps.
 
     A large tile is dealt into parts; each pair of parts is a cell of its own, so no
     task holds more than two parts. Pairs are formed and tested inside a cell, and
-    only those that pass become rows.
+    only those that pass become rows, each once. With ``most``, a class is given no
+    more than that many partners, the likeliest.
     """
     mixed = tiles.groupBy("tile").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high")) \
         .where(F.col("low") != F.col("high")).select("tile", F.ceil(F.col("n") / PART_ROWS).cast("int").alias("parts"))
@@ -188,18 +202,26 @@ def open_pairs(tiles: DataFrame, sketches_met: DataFrame, percent: int) -> DataF
         .withColumn("part", F.pmod(F.xxhash64("class_id"), F.col("parts")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .select(F.xxhash64("tile", F.least("part", "other"), F.greatest("part", "other")).alias("cell"),
-                "class_id", "component", "part", "n_shingles", "bits")
+                "tile", "class_id", "component", "part", "n_shingles", "tiles", "bits")
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def pairs(rows: pa.Table) -> pa.RecordBatch:
-            ids, component, part, n = (rows[c].to_numpy() for c in ("class_id", "component", "part", "n_shingles"))
-            bits, cell = rows["bits"].to_pylist(), rows["cell"].to_numpy()
-            cut = np.flatnonzero(np.diff(cell)) + 1
-            found = [close_pairs(ids[i:j], n[i:j], component[i:j], part[i:j], bits[i:j], percent)
-                     for i, j in zip(np.append(0, cut), np.append(cut, len(cell))) if j - i > 1]
-            both = np.unique(np.sort(np.concatenate(found), axis=1), axis=0) if found else np.zeros((0, 2), np.int64)
-            return pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], ["a", "b"])
+            ids, component, part, n, tile, cell = (rows[c].to_numpy() for c in ("class_id", "component", "part", "n_shingles", "tile", "cell"))
+            keys = rows["tiles"].combine_chunks().flatten().to_numpy().reshape(-1, KEYS)
+            bits, cut = rows["bits"].to_pylist(), np.flatnonzero(np.diff(cell)) + 1
+            found, likeness = [np.zeros((0, 2), np.int64)], [np.zeros(0)]
+            for i, j in zip(np.append(0, cut), np.append(cut, len(cell))):
+                if j - i > 1:
+                    near, alike = close_pairs(n[i:j], component[i:j], part[i:j], keys[i:j], tile[i], bits[i:j], percent)
+                    if most:
+                        near, alike = np.concatenate([near, near[:, ::-1]]), np.concatenate([alike, alike])
+                        chosen = likeliest(near, alike, most)
+                        near, alike = near[chosen], alike[chosen]
+                    found.append(ids[i:j][near])
+                    likeness.append(alike)
+            both = np.concatenate(found)
+            return pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1]), pa.array(np.concatenate(likeness))], ["a", "b", "likeness"])
 
         # A cell can go on in the next batch: its rows wait for it.
         waiting = None
@@ -214,7 +236,11 @@ def open_pairs(tiles: DataFrame, sketches_met: DataFrame, percent: int) -> DataF
         if waiting is not None and waiting.num_rows:
             yield pairs(waiting)
 
-    return cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(compare, "a long, b long").distinct()
+    found = cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(compare, "a long, b long, likeness double")
+    if most:
+        rank = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("likeness"), "b"))
+        found = found.withColumn("rank", rank).where(F.col("rank") <= most)
+    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFrame:
@@ -223,9 +249,10 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, words: int = 5) ->
     Two documents are linked when their sets of distinct ``words``-word shingles
     (A-Z lower-cased) have a Jaccard similarity of ``percent`` / 100 or more; a
     group is all that links reach. Copies are settled by their class. For the
-    rest, classes are first compared with a leader of their tiles, then every pair
-    that shares a tile and is not yet in one group is compared, so no link between
-    groups is left out, and a large group is not expanded into all its pairs.
+    rest, classes are first compared with a leader of their tiles, then with their
+    likeliest partners; by then a large group hangs together and need not be expanded
+    into all its pairs. Last, every pair that shares a tile and is not yet in one
+    group is compared, so no link between groups is left out.
 
     Returns one row per input row: ``doc_id``, ``n_shingles`` and ``component_id``,
     the smallest ``doc_id`` of the group. Documents without words, and null texts,
@@ -235,7 +262,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, words: int = 5) ->
     sketched = staged(sketches(docs, words), "sketches")
     filled = sketched.where(F.col("n_shingles") > 0)
     names = ["name_a", "name_b", "n_shingles"]
-    least = filled.groupBy(*names).agg(F.min("doc_id").alias("class_id"))
+    # Written first, so that the join below can split the rows of a set that very many documents have.
+    least = staged(filled.groupBy(*names).agg(F.min("doc_id").alias("class_id")), "classes")
     members = staged(filled.select("doc_id", *names).join(least, names).select("doc_id", "class_id"), "members")
     classes = filled.join(least.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi") \
         .dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "class_id")
@@ -244,14 +272,14 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, words: int = 5) ->
     shared = dealt.groupBy("tile").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
     tiles = staged(dealt.join(shared, "tile", "left_semi"), "tiles")
     met = staged(tiles.select("class_id").distinct(), "met_classes")
-    met_classes = staged(classes.join(broadcast_small(met), "class_id", "left_semi").select("class_id", "n_shingles", "bits"), "met_sketches")
+    met_classes = staged(classes.join(broadcast_small(met), "class_id", "left_semi").select("class_id", "n_shingles", "tiles", "bits"), "met_sketches")
     sets = staged(sorted_sets(docs, met, words), "shingle_sets")
 
     groups = met.sparkSession.createDataFrame([], "node long, component long")
-    for turn in range(LEADER_ROUNDS + 1):
+    for search in (leader_pairs, lambda t: open_pairs(t, met_classes, percent, PARTNERS), lambda t: open_pairs(t, met_classes, percent)):
         grouped = tiles.join(groups.withColumnRenamed("node", "class_id"), "class_id", "left") \
             .withColumn("component", F.coalesce("component", "class_id"))
-        pairs = staged(leader_pairs(grouped, turn) if turn < LEADER_ROUNDS else open_pairs(grouped, met_classes, percent), "pairs")
+        pairs = staged(search(grouped), "pairs")
         if pairs.isEmpty():
             break
         links = verified(pairs, sets, percent)
