@@ -207,3 +207,26 @@ def campaign_sell_through(facts: DataFrame, dim: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("skus"), F.sum("stock").alias("stock"), F.sum("lines").cast("long").alias("lines"))
         .withColumn("rate", F.when(F.col("stock") != 0, F.col("lines") / F.col("stock")))
     )
+
+
+def campaign_revenue(facts: DataFrame, dim: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Per campaign: distinct lines sold, lines without a known amount, and units and revenue of the others.
+
+    Lines and invoice rows are made distinct by line id and joined on it, so one
+    shuffle of each serves both; amounts are summed per campaign product before
+    the campaign is looked up. Lines of unknown products are left out.
+    """
+    known = F.col("units").isNotNull() & F.col("unit_price").isNotNull()
+    lines = facts.dropDuplicates(["line_item_id"]).select("line_item_id", "campaign_product_id")
+    amounts = invoices.dropDuplicates(["line_item_id"]).select("line_item_id", "units", "unit_price")
+    per_product = lines.join(amounts, "line_item_id", "left").groupBy("campaign_product_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(~known).alias("unpriced_lines"),
+        F.sum(F.when(known, F.col("units"))).alias("units"),
+        F.sum(F.col("units") * F.col("unit_price")).alias("revenue"),
+    )
+    sums = [F.sum(c).alias(c) for c in ("lines", "unpriced_lines", "units")]
+    return (
+        per_product.join(dim.select("campaign_product_id", "campaign_id"), "campaign_product_id")
+        .groupBy("campaign_id").agg(*sums, F.sum("revenue").cast("decimal(38,2)").alias("revenue"))
+    )

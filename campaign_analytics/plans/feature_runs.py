@@ -94,10 +94,19 @@ def snapshot_drift(spark: SparkSession, data_dir: str, old_date=None, new_date=N
 
 
 def campaign_features(spark: SparkSession, data_dir: str, as_of=None, out_dir: str | None = None) -> DataFrame:
-    """One row per campaign for ``as_of``, written as that date's partition; returns the written rows."""
+    """One row per campaign for ``as_of``, written as that date's partition; returns the written rows.
+
+    The listing features are written first: the campaign features read them twice, and
+    the listing sources are joined once.
+    """
     day = run_date(spark, data_dir, as_of)
     out = f"{output_dir(spark, 'features', out_dir)}/campaign_features"
-    storage.write_dated(camp_ops.campaign_features(listing_features_for(spark, data_dir, day)), out, day)
+    scratch = storage.new_run_dir(spark, "joined_features")
+    storage.write_table(listing_features_for(spark, data_dir, day), scratch)
+    try:
+        storage.write_dated(camp_ops.campaign_features(spark.read.parquet(scratch)), out, day)
+    finally:
+        storage.remove_own(spark, scratch)
     return storage.read_dated(spark, out, day).drop("as_of")
 
 

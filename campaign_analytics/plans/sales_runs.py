@@ -118,3 +118,7 @@ def sales_stream_daily(spark: SparkSession, data_dir: str, out_dir: str | None =
     sales_stream.start_daily_counts(stream, out, lateness).awaitTermination()
     return sales_stream.read_result(spark, out, sales_stream.DAILY_KEYS).select(
         "campaign_product_id", "window_start", "window_end", "lines")
+
+
+def campaign_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.campaign_revenue(*tables(spark, data_dir, "line_item_facts", "campaign_product_dim", "invoice_line_items"))

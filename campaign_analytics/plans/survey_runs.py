@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from campaign_analytics.operators import surveys
 from campaign_analytics.plans import storage
-from campaign_analytics.plans.inputs import output_dir, tables
+from campaign_analytics.plans.feature_runs import features_for
+from campaign_analytics.plans.inputs import output_dir, run_date, tables
 
 
 def _options(spark: SparkSession, data_dir: str, survey_id):
@@ -60,3 +61,15 @@ def survey_choices_all(spark: SparkSession, data_dir: str, out_dir: str | None =
 def survey_option_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     (options,) = tables(spark, data_dir, "survey_options")
     return surveys.survey_option_gaps(options)
+
+
+def survey_choice_features(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Every survey's cleaned choices with the features of the SKU that each one ships, as input to a choice model.
+
+    A choice without a SKU or without features stays with NULL features; a SKU with
+    several feature rows repeats its choice.
+    """
+    (options,) = tables(spark, data_dir, "survey_options")
+    choices = surveys.survey_choices_all(options)
+    features = features_for(spark, data_dir, run_date(spark, data_dir, as_of))
+    return choices.join(features, "sku", "left").select(*choices.columns, *[c for c in features.columns if c != "sku"])

@@ -41,7 +41,7 @@ def duckdb_rows(data_dir: str, sql: str):
     """Columns and rows of ``sql`` over the source tables of ``data_dir``, as DuckDB views."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in SOURCE_TABLES:
+    for name in (*SOURCE_TABLES, "invoice_line_items"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(data_dir, name)}')")
     rel = con.sql(sql)
     return list(rel.columns), rel.fetchall()
