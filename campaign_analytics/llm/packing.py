@@ -21,15 +21,18 @@ from campaign_analytics.llm.staging import staged
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS = "byte_bpe_50k.tiktoken"
 
+#: A text that holds this mark has the vocabulary's last id there.
+END_MARK = "<|endoftext|>"
+
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, part int, place long"
 
 
 @lru_cache(maxsize=2)
 def encoder(path: str) -> tiktoken.Encoding:
-    """The tokenizer of a rank file; marks of special tokens in a text are ordinary text."""
+    """The tokenizer of a rank file, with ``END_MARK`` as the id after the ranks."""
     with open(path, "rb") as f:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_MARK: len(ranks)})
 
 
 def best_fit_plan(counts: dict[int, int], capacity: int) -> tuple[np.ndarray, int]:
@@ -83,7 +86,7 @@ def tokenized_pieces(docs: DataFrame, capacity: int, tokenizer: str, end_id: int
             rows: list[tuple] = []
             held: list[np.ndarray] = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = np.append(encode.encode_to_numpy(text.as_py() or ""), end_id).astype("<u4")
+                ids = np.append(encode.encode_to_numpy(text.as_py() or "", allowed_special="all"), end_id).astype("<u4")
                 edges = [0, *range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)]
                 for piece, (a, b) in enumerate(zip(edges, edges[1:])):
                     rows.append((doc_id, piece, a, b - a, zlib.crc32(ids[a:b].tobytes()), part, seen[b - a]))
