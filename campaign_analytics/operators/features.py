@@ -41,33 +41,53 @@ def with_discount(df: DataFrame) -> DataFrame:
     return df.withColumn("percent_discount", C.discount_fraction())
 
 
-def sku_history_window():
-    """Listings of one SKU in campaign order; ``campaign_id`` makes equal starts repeatable."""
-    return Window.partitionBy("sku").orderBy("start", "campaign_id")
+def with_earlier_months(df: DataFrame, key: str) -> DataFrame:
+    """Adds ``_month`` of the start and, for the rows of the same ``key`` in earlier months,
+    their number ``_rows_before`` and latest start ``_start_before``.
+
+    A history is ordered within a month, and these two carry it on from one month to
+    the next. So the rows of a key that is listed very often are dealt over many
+    tasks; only one row per key and month meets in one. ``df`` is read twice.
+    """
+    month = F.trunc(C.utc_date("start"), "month")
+    earlier = Window.partitionBy("_key").orderBy("_of_month").rowsBetween(Window.unboundedPreceding, -1)
+    before = (
+        df.groupBy(F.col(key).alias("_key"), month.alias("_of_month"))
+        .agg(F.count(F.lit(1)).alias("_n"), F.max("start").alias("_last"))
+        .select("_key", "_of_month", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_rows_before"),
+                F.max("_last").over(earlier).alias("_start_before"))
+    )
+    same = F.col(key).eqNullSafe(F.col("_key")) & F.col("_month").eqNullSafe(F.col("_of_month"))
+    return df.withColumn("_month", month).join(before, same).drop("_key", "_of_month")
+
+
+def with_sku_history(df: DataFrame) -> DataFrame:
+    """``previously_sold``, 1 when the same SKU has an earlier listing in (start, campaign_id)
+    order, else 0, and ``lag_start``, the start of the listing before, NULL for the first."""
+    in_month = Window.partitionBy("sku", "_month").orderBy("start", "campaign_id")
+    return with_earlier_months(df, "sku").select(
+        *df.columns,
+        (F.col("_rows_before") + F.row_number().over(in_month) > 1).cast("int").alias("previously_sold"),
+        F.coalesce(F.lag("start").over(in_month), "_start_before").alias("lag_start"),
+    )
 
 
 def with_previously_sold(df: DataFrame) -> DataFrame:
     """1 when the same SKU has an earlier listing in (start, campaign_id) order, else 0."""
-    return df.withColumn("previously_sold", (F.row_number().over(sku_history_window()) > 1).cast("int"))
+    return with_sku_history(df).drop("lag_start")
 
 
 def with_previous_start(df: DataFrame) -> DataFrame:
     """``lag_start``: start of the SKU's preceding listing, NULL for its first."""
-    return df.withColumn("lag_start", F.lag("start").over(sku_history_window()))
+    return with_sku_history(df).drop("previously_sold")
 
 
 def listing_history(listings: DataFrame) -> DataFrame:
     """Per listing: listed before, and when; sorted by product, then campaign.
 
-    Both flags come from one window, so one shuffle by SKU serves them. Compute
-    the history on the whole input before narrowing to any date range.
+    Compute the history on the whole input before narrowing to any date range.
     """
-    w = sku_history_window()
-    hist = listings.select(
-        "sku", "campaign_id", "name", "start", "product_id",
-        (F.row_number().over(w) > 1).cast("int").alias("previously_sold"),
-        F.lag("start").over(w).alias("lag_start"),
-    )
+    hist = with_sku_history(listings.select("sku", "campaign_id", "name", "start", "product_id"))
     return hist.orderBy("product_id", "campaign_id").select(
         "sku", "campaign_id", "name", "start", "previously_sold", "lag_start"
     )
@@ -114,14 +134,13 @@ def product_listing_history(listings: DataFrame) -> DataFrame:
     earlier start, and the UTC calendar days since the latest such start.
 
     Works on distinct (product, campaign, start), so sizes of a product count once.
-    One window over each product's campaigns gives both columns; a product's
-    campaigns are few, so no partition grows with the data's hottest keys.
     """
-    per_product = Window.partitionBy("product_id").orderBy(F.unix_micros("start"))
-    earlier = per_product.rangeBetween(Window.unboundedPreceding, -1)
+    in_month = Window.partitionBy("product_id", "_month").orderBy(F.unix_micros("start"))
+    earlier = in_month.rangeBetween(Window.unboundedPreceding, -1)
     listed = listings.where(F.col("product_id").isNotNull()).select("campaign_id", "product_id", "start").distinct()
-    return listed.select(
+    last = F.coalesce(F.max("start").over(earlier), F.col("_start_before"))
+    return with_earlier_months(listed, "product_id").withColumn("_last", last).select(
         "campaign_id", "product_id", "start",
-        (F.rank().over(per_product) - 1).cast("long").alias("earlier_campaigns"),
-        C.utc_day_diff("start", F.max("start").over(earlier)).alias("days_since_last"),
+        (F.col("_rows_before") + F.rank().over(in_month) - 1).cast("long").alias("earlier_campaigns"),
+        C.utc_day_diff("start", "_last").alias("days_since_last"),
     )

@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from campaign_analytics.operators.products import quoted
+from campaign_analytics.operators.reports import exact_quantiles
+
+#: The ranks of these two quantiles are the two middle ones, or twice the middle one, of up to 10**12 values.
+MIDDLE = (0.5, 0.5 + 1e-12)
 
 
 def numeric_columns(df: DataFrame, exclude=("campaign_id",)) -> list[str]:
@@ -21,14 +25,19 @@ def numeric_columns(df: DataFrame, exclude=("campaign_id",)) -> list[str]:
 def fill_values(df: DataFrame, cols, strategy: str = "mean") -> dict:
     """Mean or exact interpolated median of the non-NULL values of each column.
 
-    A column with one value is filled with just that value, which a computed mean
-    can miss in its last digit.
+    The median is found by ranks, so no task holds a column. A column with one value
+    is filled with just that value, which a computed mean can miss in its last digit.
     """
     if strategy not in ("mean", "median"):
         raise ValueError(f"unknown strategy {strategy!r}")
-    fn = F.avg if strategy == "mean" else F.median
+    cols = list(cols)
+    if strategy == "median":
+        numbered = df.select(*[quoted(c).alias(f"c{i}") for i, c in enumerate(cols)])
+        middle = exact_quantiles(numbered, numbered.columns, MIDDLE).groupBy("column_index").agg(F.avg("value"))
+        found = dict(middle.collect()) if cols else {}
+        return {c: found.get(i) for i, c in enumerate(cols)}
     values = {c: quoted(c).cast("double") for c in cols}
-    row = df.agg(*[F.when(F.min(x) == F.max(x), F.min(x)).otherwise(fn(x)).alias(c) for c, x in values.items()]).first()
+    row = df.agg(*[F.when(F.min(x) == F.max(x), F.min(x)).otherwise(F.avg(x)).alias(c) for c, x in values.items()]).first()
     return {c: row[c] for c in cols}
 
 

@@ -28,41 +28,37 @@ def _ensure_table(spark: SparkSession, path: str, schema, partition_col: str) ->
 
 def _fact_schema(extra=()):
     fields = list(SCHEMAS["line_item_facts"].fields) + list(extra)
-    return T.StructType(fields + [T.StructField("sale_date", T.DateType())])
+    return T.StructType(fields + [T.StructField("sale_month", T.DateType())])
 
 
 def merge_sold_lines(spark: SparkSession, batch: DataFrame, dim: DataFrame, channels: DataFrame,
                      fact_path: str, quarantine_path: str) -> None:
     """Insert the batch's new valid lines into the fact table and its new rejects into quarantine.
 
-    Both tables are partitioned by UTC sale date. Copies of a line share their
-    sale time, so looking up existing ids only needs the partitions of the
-    batch's dates: those dates, a short list, filter the existing tables, so
-    only their partitions are read. The checked batch is staged once and
-    split into the two tables. Ids already present are never inserted again,
+    Both tables are partitioned by the UTC month of sale. Copies of a line share
+    their sale time, so looking up existing ids only needs the partitions of the
+    batch's months. The checked batch is staged once and split into the two tables. Ids already present are never inserted again,
     which makes a replayed batch a no-op.
     """
-    days = [r[0] for r in batch.select(C.utc_date("sold_ts").alias("d")).distinct().collect()]
-    if not days:
-        return
     checked = sales.with_line_reject_reason(sales.distinct_lines(batch), dim, channels, raw=batch)
     scratch = storage.new_run_dir(spark, "sold_line_batch")
-    storage.write_table(checked.withColumn("sale_date", C.utc_date("sold_ts")), scratch)
+    storage.write_table(checked.withColumn("sale_month", F.trunc(C.utc_date("sold_ts"), "month")), scratch)
     try:
         lines = spark.read.parquet(scratch)
+        months = [r[0] for r in lines.select("sale_month").distinct().collect()]
         for path, valid in ((fact_path, True), (quarantine_path, False)):
             extra = () if valid else (T.StructField("reason", T.StringType()),)
             existing = (
                 spark.read.schema(_fact_schema(extra)).parquet(path)
-                .where(F.col("sale_date").isin(days))
-                .select("sale_date", "line_item_id")
+                .where(F.col("sale_month").isin(months) | F.col("sale_month").isNull())
+                .select("line_item_id")
             )
             part = lines.where(F.col("reason").isNull() if valid else F.col("reason").isNotNull())
-            cols = sales.SOLD_LINE_COLUMNS + ([] if valid else ["reason"]) + ["sale_date"]
-            new = part.join(existing, ["sale_date", "line_item_id"], "left_anti").select(*cols)
-            # Contiguous date ranges per task: few files per date, and a busy date still splits.
-            clustered = new.repartitionByRange("sale_date", "line_item_id")
-            clustered.write.mode("append").partitionBy("sale_date").parquet(path)
+            cols = sales.SOLD_LINE_COLUMNS + ([] if valid else ["reason"]) + ["sale_month"]
+            new = part.join(existing, "line_item_id", "left_anti").select(*cols)
+            # Contiguous ranges per task: few files per month, and a busy month still splits.
+            clustered = new.repartitionByRange("sale_month", "line_item_id")
+            clustered.write.mode("append").partitionBy("sale_month").parquet(path)
     finally:
         storage.remove_own(spark, scratch)
 
@@ -75,8 +71,8 @@ def sold_lines_incremental(spark: SparkSession, facts_stream: DataFrame, dim: Da
     lives in ``out_dir/_checkpoint``. Returns the started query.
     """
     fact_path, quarantine_path = f"{out_dir}/sold_lines", f"{out_dir}/sold_line_quarantine"
-    _ensure_table(spark, fact_path, _fact_schema(), "sale_date")
-    _ensure_table(spark, quarantine_path, _fact_schema((T.StructField("reason", T.StringType()),)), "sale_date")
+    _ensure_table(spark, fact_path, _fact_schema(), "sale_month")
+    _ensure_table(spark, quarantine_path, _fact_schema((T.StructField("reason", T.StringType()),)), "sale_month")
 
     def merge(batch, batch_id):
         merge_sold_lines(batch.sparkSession, batch, dim, channels, fact_path, quarantine_path)
@@ -100,18 +96,16 @@ def reduce_listing_versions(df: DataFrame) -> DataFrame:
     ).select(*SCHEMAS["campaign_variants"].fieldNames())
 
 
-def merge_listing_batch(batch: DataFrame, log_path: str, batch_id: int) -> None:
-    """Merge one batch of listing changes: its reduced rows become partition ``batch_id``."""
-    storage.write_batch(reduce_listing_versions(batch), log_path, batch_id)
+def merge_listing_batch(batch: DataFrame, path: str, batch_id: int) -> None:
+    """Merge one batch of listing changes into the table at ``path``, which keeps one row per listing."""
+    storage.merge_batch(batch, path, batch_id, reduce_listing_versions)
 
 
 def latest_listing_versions_stream(spark: SparkSession, changes_stream: DataFrame, out_dir: str,
                                    trigger_once: bool = True):
     """Merge a stream of listing changes into ``out_dir/listing_versions``."""
-    log_path = f"{out_dir}/listing_versions"
-
     def merge(batch, batch_id):
-        merge_listing_batch(batch, log_path, batch_id)
+        merge_listing_batch(batch, f"{out_dir}/listing_versions", batch_id)
 
     writer = changes_stream.writeStream.foreachBatch(merge).option("checkpointLocation", f"{out_dir}/_checkpoint")
     writer = writer.trigger(availableNow=True) if trigger_once else writer
@@ -119,6 +113,5 @@ def latest_listing_versions_stream(spark: SparkSession, changes_stream: DataFram
 
 
 def read_listing_versions(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current listing table: the merged batches reduced once more by key."""
-    log = spark.read.parquet(f"{out_dir}/listing_versions").drop("batch_id")
-    return reduce_listing_versions(log)
+    """Current listing table, one row per listing."""
+    return storage.read_merged(spark, f"{out_dir}/listing_versions")

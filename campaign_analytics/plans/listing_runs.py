@@ -106,12 +106,19 @@ def real_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     return list_ops.real_campaigns(campaigns)
 
 
+def staged_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned listings, written to a folder of this run for reports that read them more than once."""
+    path = storage.new_run_dir(spark, "cleaned_listings")
+    storage.write_table(cleaned_listings(spark, data_dir), path)
+    return spark.read.parquet(path)
+
+
 def listing_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat_ops.listing_discounts(cleaned_listings(spark, data_dir))
 
 
 def listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feat_ops.listing_history(cleaned_listings(spark, data_dir))
+    return feat_ops.listing_history(staged_listings(spark, data_dir))
 
 
 def available_before_start(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
@@ -123,7 +130,7 @@ def assortment_timeline(spark: SparkSession, data_dir: str, days: int = 30) -> D
 
 
 def product_listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feat_ops.product_listing_history(cleaned_listings(spark, data_dir))
+    return feat_ops.product_listing_history(staged_listings(spark, data_dir))
 
 
 def campaign_calendar(spark: SparkSession, data_dir: str) -> DataFrame:

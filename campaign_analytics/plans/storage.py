@@ -1,11 +1,12 @@
 """Where jobs write, and how: dated partitions replaced one date at a time,
-append-only logs merged on read, and fresh run folders on the shared file system."""
+tables merged batch by batch, and fresh run folders on the shared file system."""
 
 from __future__ import annotations
 
 import json
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -78,22 +79,48 @@ def written_dates(spark: SparkSession, path: str, date_col: str = "as_of") -> se
     return {r[0] for r in rows}
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, batch_col: str = "batch_id") -> None:
-    """Write one micro-batch as its own partition; replaying the batch id replaces it."""
-    (
-        df.withColumn(batch_col, F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(batch_col)
-        .parquet(path)
-    )
+def merged_versions(spark: SparkSession, path: str) -> dict[int, str]:
+    """The complete versions of a merged table: the last batch in each, -1 if it has no rows, and its folder."""
+    found = {}
+    for folder in (f"{path}/version_a", f"{path}/version_b"):
+        if exists(spark, f"{folder}/_SUCCESS"):
+            row = spark.read.parquet(folder).select("batch_id").first()
+            found[row[0] if row else -1] = folder
+    return found
+
 
+def merge_batch(batch: DataFrame, path: str, batch_id: int, combine: Callable[[DataFrame], DataFrame]) -> None:
+    """Merge one micro-batch into the table at ``path``, which holds one row per key.
 
-def latest_per_key(log: DataFrame, keys, batch_col: str = "batch_id") -> DataFrame:
-    """Current value of an upsert log: per key, the row of the newest batch."""
-    values = [c for c in log.columns if c not in keys and c != batch_col]
-    newest = F.max_by(F.struct(*values), F.col(batch_col))
-    return log.groupBy(*keys).agg(newest.alias("_v")).select(*keys, "_v.*")
+    ``combine`` reduces rows of the table and of the batch, told apart by
+    ``batch_id``, to one per key. The table has two versions: a batch is combined
+    with the newest one before it and written over the other. So a stopped merge
+    leaves the version that it read, and a replayed batch gives the same table.
+    """
+    spark = batch.sparkSession
+    versions = merged_versions(spark, path)
+    older = [n for n in versions if n < batch_id]
+    if versions and not older and max(versions) > batch_id:
+        raise ValueError(f"{path} holds batch {max(versions)} already; batch {batch_id} comes from another checkpoint")
+    rows, target = batch.withColumn("batch_id", F.lit(batch_id).cast("long")), f"{path}/version_a"
+    if older:
+        held = versions[max(older)]
+        rows = spark.read.parquet(held).unionByName(rows)
+        target = f"{path}/version_b" if held == target else target
+    write_table(combine(rows).withColumn("batch_id", F.lit(batch_id).cast("long")), target)
+
+
+def read_merged(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete version of a merged table. Later batches write over it in turn."""
+    versions = merged_versions(spark, path)
+    return spark.read.parquet(versions[max(versions)] if versions else path).drop("batch_id")
+
+
+def latest_per_key(rows: DataFrame, keys) -> DataFrame:
+    """Per key, the row of the newest batch."""
+    values = [c for c in rows.columns if c not in keys and c != "batch_id"]
+    newest = F.max_by(F.struct(*values), F.col("batch_id"))
+    return rows.groupBy(*keys).agg(newest.alias("_v")).select(*keys, "_v.*")
 
 
 def remove_own(spark: SparkSession, path: str) -> None:

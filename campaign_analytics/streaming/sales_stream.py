@@ -5,8 +5,8 @@ after a streaming ``dropDuplicates`` on the line id. The running totals keep
 every id in the state store (no row may be dropped as late); the daily counts
 deduplicate on (line id, sale time) under a watermark, so their state is
 bounded by the lateness allowance. Results are written per micro-batch with
-``foreachBatch`` into an upsert log whose newest row per key is the current
-value, so replaying a batch after a restart rewrites the same partition.
+``foreachBatch`` into a table with one row per key; replaying a batch after a
+restart leaves the same table.
 """
 
 from __future__ import annotations
@@ -41,11 +41,9 @@ def daily_counts(lines: DataFrame, lateness: str = "30 days") -> DataFrame:
     )
 
 
-def _start(updates: DataFrame, out_dir: str, trigger_once: bool):
-    log_path = f"{out_dir}/result"
-
+def _start(updates: DataFrame, keys, out_dir: str, trigger_once: bool):
     def upsert(batch, batch_id):
-        storage.write_batch(batch, log_path, batch_id)
+        storage.merge_batch(batch, f"{out_dir}/result", batch_id, lambda rows: storage.latest_per_key(rows, keys))
 
     writer = (
         updates.writeStream.outputMode("update")
@@ -57,13 +55,13 @@ def _start(updates: DataFrame, out_dir: str, trigger_once: bool):
 
 
 def start_running_totals(lines: DataFrame, out_dir: str, trigger_once: bool = True):
-    return _start(running_totals(lines), out_dir, trigger_once)
+    return _start(running_totals(lines), TOTALS_KEYS, out_dir, trigger_once)
 
 
 def start_daily_counts(lines: DataFrame, out_dir: str, lateness: str = "30 days", trigger_once: bool = True):
-    return _start(daily_counts(lines, lateness), out_dir, trigger_once)
+    return _start(daily_counts(lines, lateness), DAILY_KEYS, out_dir, trigger_once)
 
 
-def read_result(spark: SparkSession, out_dir: str, keys) -> DataFrame:
-    """Current result table: the newest row per key across micro-batches."""
-    return storage.latest_per_key(spark.read.parquet(f"{out_dir}/result"), list(keys))
+def read_result(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Current result table, one row per key."""
+    return storage.read_merged(spark, f"{out_dir}/result")
