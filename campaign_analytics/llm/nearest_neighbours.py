@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 SUBSTRINGS = 8
 BITS = 8 * SUBSTRINGS
 
+#: Standard deviation of the number of differing bits at a right angle: sqrt(BITS) / 2.
+SPREAD = 4
+
 #: The 256 differences of two substrings, by the number of bits that differ.
 DIFFERENCES = [np.array([d for d in range(256) if d.bit_count() == n]) for n in range(9)]
 
@@ -46,9 +49,10 @@ def codes_of(vectors: np.ndarray, rotation: np.ndarray) -> np.ndarray:
 
 
 class SubstringIndex:
-    """For every substring and value, the rows that have it."""
+    """The codes and, for every substring and value, the rows that have it."""
 
     def __init__(self, codes: np.ndarray):
+        self.codes = codes.view(np.uint64).ravel()
         self.order = [np.argsort(codes[:, i], kind="stable") for i in range(SUBSTRINGS)]
         self.start = [np.searchsorted(codes[o, i], np.arange(257)) for i, o in enumerate(self.order)]
 
@@ -63,24 +67,31 @@ def search(ids: np.ndarray, vectors: np.ndarray, index: SubstringIndex, query_id
            k: int, longest: float) -> tuple[np.ndarray, np.ndarray]:
     """The ``k`` best rows for a query, best first, and their inner products.
 
-    Codes within a radius of 8 * s + 7 bits agree in some substring up to s bits.
-    The radius grows until the k-th inner product found is one that codes beyond it
-    are not expected to reach, as the share of differing bits tells the angle.
+    Codes within a radius of 8 * s + 7 bits agree in some substring up to s bits, so
+    probing finds them all; those within the radius are ranked by their vectors. The
+    radius grows until the k-th inner product found is one that codes beyond it are
+    not expected to reach. The share of differing bits tells the angle, give or take
+    ``SPREAD`` bits.
     """
-    found = ids == query_id
+    candidate, ranked = np.zeros(len(ids), bool), ids == query_id
     rows, scores = np.zeros(0, np.int64), np.zeros(0)
     reach = longest * np.sqrt((query ** 2).sum())
     for differing in range(9):
-        near = np.unique(index.probe(code, differing))
-        near = near[~found[near]]
-        found[near] = True
+        radius = 8 * differing + 7
+        candidate[index.probe(code, differing)] = True
+        near = np.flatnonzero(candidate & ~ranked)
+        near = near[np.bitwise_count(index.codes[near] ^ code.view(np.uint64)) <= radius]
+        ranked[near] = True
+        if len(near) > k:
+            # A matrix product may round equal vectors differently; what it leaves out is surely no match.
+            rough = vectors[near] @ query
+            near = near[rough >= np.partition(rough, len(rough) - k)[len(rough) - k] - 1e-9 * reach]
         rows = np.concatenate([rows, near])
         scores = np.concatenate([scores, (vectors[near] * query).sum(axis=1)])
-        if len(rows) > k:
+        if len(rows) >= k:
             least = np.partition(scores, len(scores) - k)[len(scores) - k]
-            rows, scores = rows[scores >= least], scores[scores >= least]
-        if len(rows) >= k and scores.min() >= reach * np.cos(np.pi * min(1.0, 8 * (differing + 1) / BITS)):
-            break
+            if least >= reach * np.cos(np.pi * min(1.0, (radius + 1 - SPREAD) / BITS)):
+                break
     best = np.lexsort((ids[rows], -scores))[:k]
     return ids[rows[best]], scores[best]
 
