@@ -98,6 +98,22 @@ def test_held_out_text_is_likelier_than_under_word_shares(spark, data_root):
     assert found[0] > found[1]
 
 
+@pytest.mark.parametrize("share", [lm.LOOKUP_SHARE, 0.01])
+def test_infrequent_words_follow_their_contexts(spark, share, monkeypatch):
+    """In the text made up for the test, 400 things follow "the" and 400 deeds follow "to"; each is rarer than the frequent words."""
+    monkeypatch.setattr(lm, "LOOKUP_SHARE", share)
+    rng = random.Random(6)
+    common = [f"common{i}" for i in range(130)]
+    rows = [(i, " ".join(f"{rng.choice(common)} the thing{rng.randrange(400)} is {rng.choice(common)} to deed{rng.randrange(400)} it" for _ in range(40)))
+            for i in range(200)]
+    rows += [(i, " ".join(f"the {rng.choice(common[::2])} to {rng.choice(common[1::2])}" for _ in range(80))) for i in range(200, 300)]
+    asked = [(1000, "common1 the thing7 is common2 to deed7 it"), (1001, "common1 the deed7 is common2 to thing7 it")]
+    docs = spark.createDataFrame(rows + asked, "doc_id long, text string")
+    found = {r.doc_id: r for r in lm.score_texts(docs, docs.where("doc_id < 1000")).where("doc_id >= 1000").collect()}
+    assert found[1000].base_score == pytest.approx(found[1001].base_score)
+    assert found[1000].score > found[1001].score + 1
+
+
 def test_likelihood_without_documents(corpus, no_documents):
     assert lm.score_texts(no_documents, no_documents).count() == 0
     assert all(math.isfinite(r.score) and r.n_known == 0 for r in lm.score_texts(corpus, no_documents).collect())
