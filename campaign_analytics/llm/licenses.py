@@ -86,8 +86,9 @@ FORMS = (
 def rules() -> list[tuple[str, str, str, float]]:
     """(label, keyword, pattern, confidence) of every signature, highest priority first."""
     families = [[f.strip() for f in line.split(";")] for line in FAMILIES.strip().splitlines()]
+    needs = lambda form, keyword, url: keyword if "{name}" in form else url.split(" ")[0] if "{url}" in form else "license"
     return [
-        (label, keyword if form.find("{name}") >= 0 else "license", f"(?<= )(?:{form.format(name=name, spdx=spdx, url=url)})(?= )", sure)
+        (label, needs(form, keyword, url), f"(?<= )(?:{form.format(name=name, spdx=spdx, url=url)})(?= )", sure)
         for sure, form in FORMS for label, keyword, name, spdx, url in families
     ]
 
@@ -116,7 +117,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     is scanned by itself, so repeated rows repeat; other columns are ignored.
     """
     text = F.coalesce("text", F.lit(""))
-    gate = rf"(?i)licen[cs]e|creative{BETWEEN}+commons|(?<![^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F])(?:cc{BETWEEN}+by|cc0|wtfpl|gnu{BETWEEN}+gpl)"
+    gate = rf"(?i)licen[cs]e|creative{BETWEEN}*commons|(?:mozilla|eclipse|sil){BETWEEN}+org|joinup{BETWEEN}+ec|(?<![^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F])(?:cc{BETWEEN}+by|cc0|wtfpl|gnu{BETWEEN}+gpl)"
     plain = F.concat(F.lit(" "), F.btrim(F.regexp_replace(F.translate(text, UPPER, UPPER.lower()), F.lit(BETWEEN + "+"), F.lit(" "))), F.lit(" "))
     signatures = F.array(*[
         F.struct(F.lit(label).alias("label"), F.lit(keyword).alias("keyword"), F.lit(pattern).alias("pattern"), F.lit(sure).alias("sure"))

@@ -142,6 +142,14 @@ def test_narrow_licence_suppresses_the_name_inside_it(spark):
     assert found == {1: ["agpl"], 2: ["bsd"], 3: ["lgpl"], 4: ["mpl"], 5: []}
 
 
+def test_address_of_a_licence_is_enough(spark):
+    notices = {"https://mozilla.org/MPL/2.0/": "mpl", "https://www.eclipse.org/legal/epl-2.0/": "epl", "https://scripts.sil.org/OFL": "ofl",
+               "https://creativecommons.org/publicdomain/zero/1.0/": "cc0", "http://www.eclipse.org/org/documents/edl-v10.php": "edl",
+               "https://joinup.ec.europa.eu/page/eupl": "eupl", "http://www.wtfpl.net/": "wtfpl", "https://www.gnu.org/licenses/gpl-3.0.html": "gpl"}
+    docs = spark.createDataFrame([(i, f"Terms: {url} apply") for i, url in enumerate(notices)], "doc_id long, text string")
+    assert {r.doc_id: r.labels for r in licenses.scan_licenses(docs).collect()} == {i: [label] for i, label in enumerate(notices.values())}
+
+
 def test_scans_without_documents(no_documents):
     assert licenses.scan_licenses(no_documents).count() == 0
     assert score_quality(no_documents, no_documents).count() == 0
