@@ -83,14 +83,66 @@ FORMS = (
 )
 
 
+#: Stands for the colon or equals sign after the name of a licence field.
+FIELD = "\ue000"
+
+#: Short names, which count after "under" or in a licence field: label; keyword; names.
+SHORT = """
+agpl; agpl; agpl
+lgpl; lgpl; lgpl
+gfdl; gfdl; gfdl
+gpl; gpl; gpl
+apache; apache; apache
+mit; mit; mit|expat
+bsd; bsd; (?:[0234] clause )?bsd(?: [0234] clause)?
+mpl; mpl; mpl
+epl; epl; epl
+eupl; eupl; eupl
+cddl; cddl; cddl
+isc; isc; isc
+zlib; zlib; zlib
+boost; bsl; bsl 1 0
+artistic; artistic; artistic
+unlicense; unlicense; unlicense
+ofl; ofl; ofl
+odbl; odbl; odbl
+psf; psf; psf
+postgresql; postgresql; postgresql
+"""
+
+#: Names and sentences that say the licence by themselves: label; keyword; words.
+TEXTS = """
+bsd; clause; bsd [0234] clause|[234] clause bsd
+agpl; agpl; agpl ?v?3(?: 0)?
+lgpl; lgpl; lgpl ?v?[23](?: [01])?
+gpl; gpl; gpl ?v?[23](?: 0)?
+mpl; mpl; mpl ?v?[12] [01]
+mit; hereby granted; permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files
+boost; hereby granted; permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation
+upl; hereby granted; permission is hereby granted free of charge and under any and all copyright rights in the software|permission is hereby granted to any person obtaining a copy of this software associated documentation and or data
+isc; hereby granted; permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted
+postgresql; hereby granted; permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted
+bsd; redistribution; redistribution and use in source and binary forms with or without modification are permitted
+zlib; held liable; in no event will the authors be held liable for any damages arising from the use of this software
+unlicense; unencumbered; this is free and unencumbered software released into the public domain
+"""
+
+
+def rows(table: str) -> list[list[str]]:
+    return [[f.strip() for f in line.split(";")] for line in table.strip().splitlines()]
+
+
 def rules() -> list[tuple[str, str, str, float]]:
     """(label, keyword, pattern, confidence) of every signature, highest priority first."""
-    families = [[f.strip() for f in line.split(";")] for line in FAMILIES.strip().splitlines()]
+    families = rows(FAMILIES)
+    under = "(?:licensed|released|distributed|published|available|provided) under (?:the )?(?:terms of (?:the )?)?"
+    short = [(label, keyword, f"(?<= )(?:(?:{under}|licen[cs]es? {FIELD} )(?:{name}){_VERSION})(?= )", 0.95) for label, keyword, name in rows(SHORT)]
+    texts = [(label, keyword, f"(?<= )(?:{words})(?= )", 0.9) for label, keyword, words in rows(TEXTS)]
     needs = lambda form, keyword, url: keyword if "{name}" in form else url.split(" ")[0] if "{url}" in form else "license"
     return [
         (label, needs(form, keyword, url), f"(?<= )(?:{form.format(name=name, spdx=spdx, url=url)})(?= )", sure)
         for sure, form in FORMS for label, keyword, name, spdx, url in families
-    ]
+    ] + short + texts
 
 
 def phrase_starts(words: Column, phrase: str) -> Column:
@@ -105,9 +157,9 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     """The licences that each document names.
 
     One pass over the text looks for any licence keyword; only texts that have one
-    are split into words and read by the rules whose own keyword they hold. Rules
-    apply in order of priority. What a rule matches is taken out of the text, so a
-    later signature inside an earlier match is not reported. The phrases of
+    are split into words and read by the rules whose own keyword they hold. A
+    match that lies inside a longer one is not reported; of equal ones, the rule with
+    the higher priority counts. The phrases of
     ``PHRASES`` are counted on the whole text and are never suppressed.
 
     Returns ``doc_id``, ``n_words``, ``n_base`` (places of the phrases),
@@ -117,27 +169,38 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     is scanned by itself, so repeated rows repeat; other columns are ignored.
     """
     text = F.coalesce("text", F.lit(""))
-    gate = rf"(?i)licen[cs]e|creative{BETWEEN}*commons|(?:mozilla|eclipse|sil){BETWEEN}+org|joinup{BETWEEN}+ec|(?<![^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F])(?:cc{BETWEEN}+by|cc0|wtfpl|gnu{BETWEEN}+gpl)"
-    plain = F.concat(F.lit(" "), F.btrim(F.regexp_replace(F.translate(text, UPPER, UPPER.lower()), F.lit(BETWEEN + "+"), F.lit(" "))), F.lit(" "))
+    gate = rf"(?i)licen[cs]e|creative{BETWEEN}*commons|(?:mozilla|eclipse|sil){BETWEEN}+org|joinup{BETWEEN}+ec|(?<![^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F])(?:cc{BETWEEN}+by|cc0|wtfpl|[al]?gpl|bsd|mpl|hereby{BETWEEN}+granted|redistribution|held{BETWEEN}+liable|unencumbered)"
+    spaced = lambda t: F.concat(F.lit(" "), F.btrim(F.regexp_replace(F.translate(t, UPPER, UPPER.lower()), F.lit(BETWEEN + "+"), F.lit(" "))), F.lit(" "))
+    fields = F.regexp_replace(text, F.lit(r"""(?i)(licen[cs]es?)["']?[ \t]*[:=]"""), F.lit(f"$1 {FIELD} "))
     signatures = F.array(*[
-        F.struct(F.lit(label).alias("label"), F.lit(keyword).alias("keyword"), F.lit(pattern).alias("pattern"), F.lit(sure).alias("sure"))
-        for label, keyword, pattern, sure in rules()])
-
-    def apply(state: Column, rule: Column) -> Column:
-        hit = F.regexp_like(state["left"], rule["pattern"])
-        return F.when(hit, F.struct(
-            F.regexp_replace(state["left"], rule["pattern"], F.lit("\x01")).alias("left"),
-            F.array_append(state["labels"], rule["label"]).alias("labels"),
-            F.greatest(state["score"], rule["sure"]).alias("score"),
-        )).otherwise(state)
-
+        F.struct(F.lit(label).alias("label"), F.lit(keyword).alias("keyword"), F.lit(pattern).alias("pattern"), F.lit(sure).alias("sure"), F.lit(rank).alias("rank"))
+        for rank, (label, keyword, pattern, sure) in enumerate(rules())])
+
+    def places(rule: Column) -> Column:
+        """(start, -end, rank, label, sure) of every match; text between matches and the matches alternate."""
+        between, hits = F.split("scanned", rule["pattern"], -1), F.regexp_extract_all("scanned", rule["pattern"], F.lit(0))
+        start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,until:int>>").alias("found"))
+        return F.transform(
+            F.aggregate(F.arrays_zip(between.alias("gap"), hits.alias("hit")), start, lambda state, x: F.when(x["hit"].isNull(), state).otherwise(F.struct(
+                (state["at"] + F.length(x["gap"]) + F.length(x["hit"])).alias("at"),
+                F.array_append(state["found"], F.struct(
+                    (state["at"] + F.length(x["gap"])).alias("start"),
+                    (-(state["at"] + F.length(x["gap"]) + F.length(x["hit"]))).alias("until"))).alias("found"))))["found"],
+            lambda m: F.struct(m["start"].alias("start"), m["until"].alias("until"), rule["rank"].alias("rank"), rule["label"].alias("label"), rule["sure"].alias("sure")))
+
+    # In order of start, longest first, a match lies inside another one if an earlier match ends no sooner.
+    matches = F.array_sort(F.flatten(F.transform(
+        F.filter(signatures, lambda r: F.contains(F.col("scanned"), r["keyword"]) & F.regexp_like("scanned", r["pattern"])), places)))
     found = F.aggregate(
-        F.filter(signatures, lambda r: F.contains(F.col("plain"), r["keyword"])),
-        F.struct(F.col("plain").alias("left"), F.array().cast("array<string>").alias("labels"), F.lit(0.0).alias("score")),
-        apply)
+        matches,
+        F.struct(F.lit(0).alias("end"), F.array().cast("array<string>").alias("labels"), F.lit(0.0).alias("score")),
+        lambda state, m: F.when(-m["until"] > state["end"], F.struct(
+            (-m["until"]).alias("end"), F.array_union(state["labels"], F.array(m["label"])).alias("labels"),
+            F.greatest(state["score"], m["sure"]).alias("score"))).otherwise(state))
     named = (
         docs.select("doc_id", F.regexp_count(text, F.lit(WORD)).cast("long").alias("n_words"),
-                    F.when(text.rlike(gate), plain).alias("plain"))
+                    F.when(text.rlike(gate), spaced(text)).alias("plain"),
+                    F.when(text.rlike(gate), spaced(fields)).alias("scanned"))
         .withColumn("words", F.split(F.btrim("plain"), " "))
         .withColumn("places", F.when(F.col("plain").isNotNull(), F.array(*[phrase_starts(F.col("words"), p) for p in PHRASES])))
         .withColumn("found", F.when(F.col("plain").isNotNull(), found))

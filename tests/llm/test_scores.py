@@ -150,6 +150,17 @@ def test_address_of_a_licence_is_enough(spark):
     assert {r.doc_id: r.labels for r in licenses.scan_licenses(docs).collect()} == {i: [label] for i, label in enumerate(notices.values())}
 
 
+def test_short_names_fields_and_licence_texts(spark):
+    notices = [
+        ("Licensed under Apache 2.0.", ["apache"]), ("released under the GPL v3", ["gpl"]), ('{"license": "MIT"}', ["mit"]), ("BSD-3-Clause", ["bsd"]),
+        ("Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files", ["mit"]),
+        ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted", ["bsd"]),
+        ("eine License mit Apache 2.0", []), ("CC BY-NC-SA 4.0, then ISC license", ["cc-by", "cc-by-nc-sa", "isc"]),
+    ]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(notices)], "doc_id long, text string")
+    assert {r.doc_id: r.labels for r in licenses.scan_licenses(docs).collect()} == {i: labels for i, (_, labels) in enumerate(notices)}
+
+
 def test_scans_without_documents(no_documents):
     assert licenses.scan_licenses(no_documents).count() == 0
     assert score_quality(no_documents, no_documents).count() == 0
