@@ -2,35 +2,52 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Largest table broadcast to every executor: a few tens of MB in memory.
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
-# Bytes assumed per value of a variable-width column when sizing a table.
-VARIABLE_WIDTH_BYTES = 48
+# Bytes of a row, and of a variable-width value, besides what they hold.
+ROW_BYTES = 16
+HEADER_BYTES = 8
 
 
-def row_width(schema: T.StructType) -> int:
-    """Rough in-memory bytes per row: fixed widths plus a flat allowance for strings."""
-    width = 16
-    for field in schema.fields:
-        t = field.dataType
-        width += 8 if isinstance(t, (T.NumericType, T.BooleanType, T.DateType, T.TimestampType,
-                                     T.TimestampNTZType)) else VARIABLE_WIDTH_BYTES
-    return width
+def value_bytes(value: Column, kind: T.DataType) -> Column:
+    """Bytes that a value takes in memory; nested values are followed into their parts."""
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        size = F.octet_length(value) + HEADER_BYTES
+    elif isinstance(kind, T.StructType):
+        size = sum((value_bytes(value[f.name], f.dataType) for f in kind.fields), F.lit(HEADER_BYTES))
+    elif isinstance(kind, T.MapType):
+        size = value_bytes(F.map_keys(value), T.ArrayType(kind.keyType)) + value_bytes(F.map_values(value), T.ArrayType(kind.valueType))
+    elif isinstance(kind, T.ArrayType):
+        parts = F.transform(value, lambda x: value_bytes(x, kind.elementType).cast("long"))
+        size = F.aggregate(parts, F.lit(HEADER_BYTES).cast("long"), lambda a, b: a + b) if is_variable(kind.elementType) else F.size(value) * 8 + HEADER_BYTES
+    else:
+        return F.lit(8)
+    return F.coalesce(size, F.lit(HEADER_BYTES)).cast("long")
+
+
+def is_variable(kind: T.DataType) -> bool:
+    return isinstance(kind, (T.StringType, T.BinaryType, T.StructType, T.MapType, T.ArrayType))
+
+
+def table_bytes(df: DataFrame) -> Column:
+    """An aggregate of ``df``: the bytes of all its rows in memory."""
+    width = ROW_BYTES + 8 * sum(not is_variable(f.dataType) for f in df.schema)
+    held = [F.coalesce(F.sum(value_bytes(F.col(f"`{f.name}`"), f.dataType)), F.lit(0)) for f in df.schema if is_variable(f.dataType)]
+    return sum(held, F.count(F.lit(1)) * width)
 
 
 def broadcast_if_small(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> tuple[DataFrame, bool]:
     """``(df marked for broadcast, True)`` when its estimated size is at most ``max_bytes``.
 
-    The check is a plain count: each task sends one number. A larger table comes
-    back unchanged with ``False``, for a shuffle join.
+    The check sums what the rows hold, long texts and arrays included; each task sends
+    one number. A larger table comes back unchanged with ``False``, for a shuffle join.
     """
-    max_rows = max(1, max_bytes // row_width(df.schema))
-    if df.count() <= max_rows:
+    if df.agg(table_bytes(df)).first()[0] <= max_bytes:
         return F.broadcast(df), True
     return df, False
 
