@@ -16,6 +16,7 @@ from campaign_analytics.llm.nearest_neighbours import nearest
 from campaign_analytics.llm.packing import pack_documents
 from campaign_analytics.llm.quality_rules import score_quality
 from campaign_analytics.llm.repeated_spans import drop_repeated_spans
+from campaign_analytics.llm.sketched_duplicates import sketched_duplicate_groups
 from campaign_analytics.llm.toxicity import score_toxicity, train
 
 
@@ -63,6 +64,11 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(table(spark, data_dir, "documents"))
 
 
+def near_duplicate_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents to keep so that one of each group of near duplicates is left."""
+    return sketched_duplicate_groups(table(spark, data_dir, "documents"))
+
+
 def document_toxicity(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
     """Toxicity of every document; a third of the documents, by checksum of the id, is kept out of training."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1

@@ -12,7 +12,7 @@ With 40 keys a pair at a similarity of 0.8 is missed with probability
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,7 @@ from campaign_analytics.llm.components import connected_components
 from campaign_analytics.llm.staging import staged
 from campaign_analytics.llm.text import Words, blocks, mix, windows
 from campaign_analytics.operators.broadcast import broadcast_small
+from campaign_analytics.operators.skew import salted_join
 
 KEYS = 40
 HASHES_PER_KEY = 3
@@ -155,7 +156,10 @@ def sorted_sets(docs: DataFrame, wanted: DataFrame, k: int) -> DataFrame:
 
 
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of classes whose sets reach the similarity."""
+    """The pairs (a, b) of classes whose sets reach the similarity.
+
+    The set of a class with very many pairs is copied to several tasks, and its pairs are dealt to them.
+    """
     def intersected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -166,7 +170,8 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     of_a, of_b = (sets.select(F.col("class_id").alias(s), F.col("shingles").alias(f"shingles_{s}")) for s in "ab")
-    return pairs.join(of_a, "a").join(of_b, "b").mapInArrow(intersected, "a long, b long")
+    met = salted_join(salted_join(pairs, of_a, "a", "b", "inner"), of_b, "b", "a", "inner", hot_from=pairs)
+    return met.mapInArrow(intersected, "a long, b long")
 
 
 def leader_pairs(tiles: DataFrame) -> DataFrame:
@@ -187,8 +192,9 @@ def likeliest(pairs: np.ndarray, likeness: np.ndarray, most: int) -> np.ndarray:
     return order[np.arange(len(order)) - np.searchsorted(first, first) < most]
 
 
-def open_pairs(tiles: DataFrame, sketches_met: DataFrame, percent: int, most: int | None = None) -> DataFrame:
-    """Pairs of different components that share a tile and pass the bound of their bitmaps.
+def open_pairs(tiles: DataFrame, sketches_met: DataFrame, percent: int, most: int | None = None,
+               close: Callable = close_pairs) -> DataFrame:
+    """Pairs of different components that share a tile and pass the bound of their sketches (see ``close_pairs``).
 
     A large tile is dealt into parts; each pair of parts is a cell of its own, so no
     task holds more than two parts. Pairs are formed and tested inside a cell, and
@@ -208,12 +214,12 @@ def open_pairs(tiles: DataFrame, sketches_met: DataFrame, percent: int, most: in
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def pairs(rows: pa.Table) -> pa.RecordBatch:
             ids, component, part, n, tile, cell = (rows[c].to_numpy() for c in ("class_id", "component", "part", "n_shingles", "tile", "cell"))
-            keys = rows["tiles"].combine_chunks().flatten().to_numpy().reshape(-1, KEYS)
+            keys = rows["tiles"].combine_chunks().flatten().to_numpy().reshape(rows.num_rows, -1)
             bits, cut = rows["bits"].to_pylist(), np.flatnonzero(np.diff(cell)) + 1
             found, likeness = [np.zeros((0, 2), np.int64)], [np.zeros(0)]
             for i, j in zip(np.append(0, cut), np.append(cut, len(cell))):
                 if j - i > 1:
-                    near, alike = close_pairs(n[i:j], component[i:j], part[i:j], keys[i:j], tile[i], bits[i:j], percent)
+                    near, alike = close(n[i:j], component[i:j], part[i:j], keys[i:j], tile[i], bits[i:j], percent)
                     if most:
                         near, alike = np.concatenate([near, near[:, ::-1]]), np.concatenate([alike, alike])
                         chosen = likeliest(near, alike, most)
@@ -257,9 +263,17 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, words: int = 5) ->
     Returns one row per input row: ``doc_id``, ``n_shingles`` and ``component_id``,
     the smallest ``doc_id`` of the group. Documents without words, and null texts,
     have no shingles and no links. Rows that repeat a ``doc_id`` must repeat its
-    text. Other columns are ignored.
+    text. Other columns are ignored. ``percent`` is 80 at least, as less similar sets
+    may share no tile.
     """
-    sketched = staged(sketches(docs, words), "sketches")
+    if percent < 80:
+        raise ValueError(f"the tiles suit a similarity of 80 percent or more, not {percent}")
+    return linked_groups(docs, staged(sketches(docs, words), "sketches"), close_pairs, percent, words)
+
+
+def linked_groups(docs: DataFrame, sketched: DataFrame, close: Callable, percent: int, words: int) -> DataFrame:
+    """The groups of ``near_duplicate_groups`` for any kind of sketch: documents whose sets may reach the
+    similarity share a number in ``tiles``, and ``close`` bounds the similarity of two by their ``bits``."""
     filled = sketched.where(F.col("n_shingles") > 0)
     names = ["name_a", "name_b", "n_shingles"]
     # Written first, so that the join below can split the rows of a set that very many documents have.
@@ -276,7 +290,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, words: int = 5) ->
     sets = staged(sorted_sets(docs, met, words), "shingle_sets")
 
     groups = met.sparkSession.createDataFrame([], "node long, component long")
-    for search in (leader_pairs, lambda t: open_pairs(t, met_classes, percent, PARTNERS), lambda t: open_pairs(t, met_classes, percent)):
+    for search in (leader_pairs, lambda t: open_pairs(t, met_classes, percent, PARTNERS, close), lambda t: open_pairs(t, met_classes, percent, None, close)):
         grouped = tiles.join(groups.withColumnRenamed("node", "class_id"), "class_id", "left") \
             .withColumn("component", F.coalesce("component", "class_id"))
         pairs = staged(search(grouped), "pairs")

@@ -21,9 +21,9 @@ def windows(items: list[str], k: int) -> list[tuple[str, ...]]:
     return [tuple(items[i:i + k]) for i in range(len(items) - k + 1)]
 
 
-def near_duplicates(texts: dict[int, str | None], percent: int = 80) -> dict[int, tuple[int, int]]:
+def near_duplicates(texts: dict[int, str | None], percent: int = 80, k: int = 5) -> dict[int, tuple[int, int]]:
     """Per document the size of its shingle set and the smallest document that links reach."""
-    sets = {i: set(windows(w, 5) if len(w := words(lower(t or ""))) >= 5 else [tuple(w)] if w else []) for i, t in texts.items()}
+    sets = {i: set(windows(w, k) if len(w := words(lower(t or ""))) >= k else [tuple(w)] if w else []) for i, t in texts.items()}
     holders, parent = defaultdict(list), {i: i for i in texts}
     for i, s in sets.items():
         for x in s:
