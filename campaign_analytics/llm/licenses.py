@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from campaign_analytics.llm.line_dedup import UPPER
@@ -72,10 +72,13 @@ upl; universal; universal permissive licen[cs]e; upl 1 0; opensource org license
 
 _VERSION = r"(?: v(?:ersion)? ?[0-9]+(?: [0-9]+)*| [0-9]+ [0-9]+)?(?: or later| or any later version| only)?"
 
+#: What a notice says ahead of "under" and the licence's name.
+VERBS = "(?:licensed|released|distributed|published|available|provided)"
+
 #: Forms of a signature, surest first, with the confidence that a match gives.
 FORMS = (
     (0.99, "spdx license identifier (?:{spdx})(?: or later| only)?"),
-    (0.95, "(?:licensed|released|distributed|published|available|provided) under (?:the )?(?:terms of (?:the )?)?(?:{name})" + _VERSION),
+    (0.95, VERBS + " under (?:the )?(?:terms of (?:the )?)?(?:{name})" + _VERSION),
     (0.95, "(?:subject to|governed by|covered by) (?:the )?(?:terms of (?:the )?)?(?:{name})" + _VERSION),
     (0.90, "(?:https? )?(?:www )?{url}"),
     (0.85, "(?:see|read) (?:the )?(?:{name})" + _VERSION + " for (?:more )?details"),
@@ -135,7 +138,7 @@ def rows(table: str) -> list[list[str]]:
 def rules() -> list[tuple[str, str, str, float]]:
     """(label, keyword, pattern, confidence) of every signature, highest priority first."""
     families = rows(FAMILIES)
-    under = "(?:licensed|released|distributed|published|available|provided) under (?:the )?(?:terms of (?:the )?)?"
+    under = VERBS + " under (?:the )?(?:terms of (?:the )?)?"
     short = [(label, keyword, f"(?<= )(?:(?:{under}|licen[cs]es? {FIELD} )(?:{name}){_VERSION})(?= )", 0.95) for label, keyword, name in rows(SHORT)]
     texts = [(label, keyword, f"(?<= )(?:{words})(?= )", 0.9) for label, keyword, words in rows(TEXTS)]
     needs = lambda form, keyword, url: keyword if "{name}" in form else url.split(" ")[0] if "{url}" in form else "license"
@@ -169,54 +172,64 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     is scanned by itself, so repeated rows repeat; other columns are ignored.
     """
     text = F.coalesce("text", F.lit(""))
-    gate = rf"(?i)licen[cs]e|creative{BETWEEN}*commons|(?:mozilla|eclipse|sil){BETWEEN}+org|joinup{BETWEEN}+ec|(?<![^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F])(?:cc{BETWEEN}+by|cc0|wtfpl|[al]?gpl|bsd|mpl|hereby{BETWEEN}+granted|redistribution|held{BETWEEN}+liable|unencumbered)"
+    gate = rf"(?i)licen[cs]e|creative{BETWEEN}*commons|(?:mozilla|eclipse|sil){BETWEEN}+org|joinup{BETWEEN}+ec|(?<![^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F])(?:cc{BETWEEN}+by|cc0|wtfpl|[al]?gpl|bsd|mpl|hereby{BETWEEN}+granted|redistribution|held{BETWEEN}+liable|unencumbered|{VERBS}{BETWEEN}+under)"
     spaced = lambda t: F.concat(F.lit(" "), F.btrim(F.regexp_replace(F.translate(t, UPPER, UPPER.lower()), F.lit(BETWEEN + "+"), F.lit(" "))), F.lit(" "))
     fields = F.regexp_replace(text, F.lit(r"""(?i)(licen[cs]es?)["']?[ \t]*[:=]"""), F.lit(f"$1 {FIELD} "))
     signatures = F.array(*[
         F.struct(F.lit(label).alias("label"), F.lit(keyword).alias("keyword"), F.lit(pattern).alias("pattern"), F.lit(sure).alias("sure"), F.lit(rank).alias("rank"))
         for rank, (label, keyword, pattern, sure) in enumerate(rules())])
 
-    def places(rule: Column) -> Column:
-        """(start, -end, rank, label, sure) of every match; text between matches and the matches alternate."""
-        between, hits = F.split("scanned", rule["pattern"], -1), F.regexp_extract_all("scanned", rule["pattern"], F.lit(0))
-        start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,until:int>>").alias("found"))
-        return F.transform(
-            F.aggregate(F.arrays_zip(between.alias("gap"), hits.alias("hit")), start, lambda state, x: F.when(x["hit"].isNull(), state).otherwise(F.struct(
-                (state["at"] + F.length(x["gap"]) + F.length(x["hit"])).alias("at"),
-                F.array_append(state["found"], F.struct(
-                    (state["at"] + F.length(x["gap"])).alias("start"),
-                    (-(state["at"] + F.length(x["gap"]) + F.length(x["hit"]))).alias("until"))).alias("found"))))["found"],
-            lambda m: F.struct(m["start"].alias("start"), m["until"].alias("until"), rule["rank"].alias("rank"), rule["label"].alias("label"), rule["sure"].alias("sure")))
-
-    # In order of start, longest first, a match lies inside another one if an earlier match ends no sooner.
-    matches = F.array_sort(F.flatten(F.transform(
-        F.filter(signatures, lambda r: F.contains(F.col("scanned"), r["keyword"]) & F.regexp_like("scanned", r["pattern"])), places)))
-    found = F.aggregate(
-        matches,
-        F.struct(F.lit(0).alias("end"), F.array().cast("array<string>").alias("labels"), F.lit(0.0).alias("score")),
-        lambda state, m: F.when(-m["until"] > state["end"], F.struct(
-            (-m["until"]).alias("end"), F.array_union(state["labels"], F.array(m["label"])).alias("labels"),
-            F.greatest(state["score"], m["sure"]).alias("score"))).otherwise(state))
     named = (
         docs.select("doc_id", F.regexp_count(text, F.lit(WORD)).cast("long").alias("n_words"),
                     F.when(text.rlike(gate), spaced(text)).alias("plain"),
                     F.when(text.rlike(gate), spaced(fields)).alias("scanned"))
         .withColumn("words", F.split(F.btrim("plain"), " "))
         .withColumn("places", F.when(F.col("plain").isNotNull(), F.array(*[phrase_starts(F.col("words"), p) for p in PHRASES])))
-        .withColumn("found", F.when(F.col("plain").isNotNull(), found))
+        .withColumn("row", F.monotonically_increasing_id())
     )
+    matched = F.filter(signatures, lambda r: F.contains(F.col("scanned"), r["keyword"]) & F.regexp_like("scanned", r["pattern"]))
     every = F.flatten("places")
     none = F.array().cast("array<string>")
     base = F.array_compact(F.array(*[F.when(F.size(F.col("places")[i]) > 0, F.lit(label)) for i, label in enumerate(PHRASES.values())]))
-    return (
-        named.withColumn("base", F.coalesce(F.when(F.col("places").isNotNull(), base), none))
-        .select(
+    counted = named.withColumn("base", F.coalesce(F.when(F.col("places").isNotNull(), base), none)).select(
+        "row", "scanned",
+        F.struct(
             "doc_id", "n_words",
             F.when(F.col("places").isNull(), 0).otherwise(F.size(every)).cast("long").alias("n_base"),
             F.array_min(every).cast("long").alias("first_word"),
             F.array_max(every).cast("long").alias("last_word"),
-            F.array_sort("base").alias("base_labels"),
-            F.array_sort(F.array_union("base", F.coalesce("found.labels", none))).alias("labels"),
-            F.greatest(F.coalesce("found.score", F.lit(0.0)), F.when(F.size("base") > 0, 0.7).otherwise(0.0)).alias("score"),
-        )
+            F.array_sort("base").alias("base_labels")).alias("doc"))
+    found = surest(match_places(counted.withColumn("rule", F.explode_outer(matched))))
+    return found.select(
+        "doc.*", F.array_sort(F.array_union("doc.base_labels", "found_labels")).alias("labels"),
+        F.greatest("found_score", F.when(F.size("doc.base_labels") > 0, 0.7).otherwise(0.0)).alias("score"))
+
+
+def match_places(scanned: DataFrame) -> DataFrame:
+    """One row for every match of every row's ``rule``, with ``start`` and ``until``; without a match a row stays, with nulls.
+
+    A text is cut at the matches; the lengths of the parts and of the matches add up to the places.
+    """
+    between, hits = F.split("scanned", F.col("rule.pattern"), -1), F.regexp_extract_all("scanned", F.col("rule.pattern"), F.lit(0))
+    parts = F.transform(F.arrays_zip(between.alias("gap"), hits.alias("hit")),
+                        lambda x: F.struct(F.length(x["gap"]).alias("gap"), F.length(x["hit"]).alias("hit")))
+    so_far = Window.partitionBy("row", "rank").orderBy("part").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        scanned.select("row", "doc", "rule.label", "rule.sure", "rule.rank", F.posexplode_outer(parts).alias("part", "length"))
+        .withColumn("until", F.sum(F.col("length.gap") + F.coalesce("length.hit", F.lit(0))).over(so_far))
+        # What follows the last match is no match.
+        .where(F.col("length.hit").isNotNull() | (F.coalesce("part", F.lit(0)) == 0))
+        .withColumn("start", F.when(F.col("length.hit").isNotNull(), F.col("until") - F.col("length.hit")))
     )
+
+
+def surest(matches: DataFrame) -> DataFrame:
+    """Per ``row`` its ``doc``, the labels of its matches and their highest confidence.
+
+    In order of start, longest first, a match lies inside another one if an earlier match ends no sooner.
+    """
+    earlier = Window.partitionBy("row").orderBy("start", F.desc("until"), "rank").rowsBetween(Window.unboundedPreceding, -1)
+    counts = F.col("start").isNotNull() & (F.col("until") > F.coalesce(F.max(F.when(F.col("start").isNotNull(), F.col("until"))).over(earlier), F.lit(0)))
+    return matches.withColumn("counts", counts).groupBy("row").agg(
+        F.first("doc").alias("doc"), F.collect_set(F.when(F.col("counts"), F.col("label"))).alias("found_labels"),
+        F.coalesce(F.max(F.when(F.col("counts"), F.col("sure"))), F.lit(0.0)).alias("found_score"))

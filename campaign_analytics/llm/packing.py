@@ -14,6 +14,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from campaign_analytics.llm.staging import staged
 
@@ -35,6 +36,20 @@ def encoder(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_MARK: len(ranks)})
 
 
+@lru_cache(maxsize=2)
+def patient_encoder(path: str) -> Tokenizer:
+    """A slower reader of the same vocabulary, from the file beside the rank file."""
+    return Tokenizer.from_file(os.path.splitext(path)[0] + ".json")
+
+
+def token_ids(text: str, path: str) -> np.ndarray:
+    """The ids of a text. Runs of very many blanks exceed what the fast reader can split; the other one takes those texts."""
+    try:
+        return encoder(path).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        return np.array(patient_encoder(path).encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 def best_fit_plan(counts: dict[int, int], capacity: int) -> tuple[np.ndarray, int]:
     """Places for ``counts[length]`` pieces of each length, and the number of sequences.
 
@@ -80,13 +95,13 @@ def tokenized_pieces(docs: DataFrame, capacity: int, tokenizer: str, end_id: int
     number the pieces of one length within a task.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part = encoder(tokenizer), TaskContext.get().partitionId()
+        part = TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, np.int64)
         for batch in batches:
             rows: list[tuple] = []
             held: list[np.ndarray] = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = np.append(encode.encode_to_numpy(text.as_py() or "", allowed_special="all"), end_id).astype("<u4")
+                ids = np.append(token_ids(text.as_py() or "", tokenizer), end_id).astype("<u4")
                 edges = [0, *range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)]
                 for piece, (a, b) in enumerate(zip(edges, edges[1:])):
                     rows.append((doc_id, piece, a, b - a, zlib.crc32(ids[a:b].tobytes()), part, seen[b - a]))
@@ -113,7 +128,7 @@ def pack_documents(docs: DataFrame, capacity: int = 2048, tokenizer: str | None
     its own, so pieces of one frequent length need not meet in a task.
 
     ``tokenizer`` is a rank file, by default ``byte_bpe_50k.tiktoken`` in the folder
-    that TOKENIZER_DIR names. Returns one row per piece: ``doc_id``, ``piece`` (from
+    that TOKENIZER_DIR names; the same vocabulary as ``.json`` lies beside it. Returns one row per piece: ``doc_id``, ``piece`` (from
     0), ``start`` (tokens of the document before it), ``length``, ``ids_crc32`` (of
     the ids as little-endian unsigned 32-bit numbers), ``sequence_id``, ``offset``
     and, with ``keep_ids``, ``ids``. A null or empty text is the end token alone;

@@ -56,6 +56,12 @@ def test_shared_lines(corpus, texts, min_docs):
     assert any(n for _, _, n in found.values())
 
 
+def test_a_line_that_is_everywhere_and_a_text_of_many_lines(spark):
+    texts = {i: f"menu\nown {i}\n" for i in range(200)} | {500: "\n".join(f"line {i % 7000}" for i in range(30_000)) + "\nMenu "}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r.doc_id: (r.text, r.n_lines, r.n_dropped) for r in drop_shared_lines(docs).collect()} == plain.without_shared_lines(texts, 10)
+
+
 def test_shared_lines_in_given_documents(spark, odd_dir, given):
     found = drop_shared_lines(spark.read.parquet(f"{odd_dir}/documents.parquet"))
     assert {r.doc_id: (r.text, r.n_lines, r.n_dropped) for r in found.collect()} == plain.without_shared_lines(given, 10)

@@ -6,6 +6,7 @@ import math
 import random
 import re
 from collections import Counter
+from re._parser import parse
 
 import brute_force as plain
 import numpy as np
@@ -152,7 +153,7 @@ def test_address_of_a_licence_is_enough(spark):
 
 def test_short_names_fields_and_licence_texts(spark):
     notices = [
-        ("Licensed under Apache 2.0.", ["apache"]), ("released under the GPL v3", ["gpl"]), ('{"license": "MIT"}', ["mit"]), ("BSD-3-Clause", ["bsd"]),
+        ("Licensed under Apache 2.0.", ["apache"]), ("Released under the MIT", ["mit"]), ("published under EPL 2.0", ["epl"]), ("released under the GPL v3", ["gpl"]), ('{"license": "MIT"}', ["mit"]), ("BSD-3-Clause", ["bsd"]),
         ("Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files", ["mit"]),
         ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted", ["bsd"]),
         ("eine License mit Apache 2.0", []), ("CC BY-NC-SA 4.0, then ISC license", ["cc-by", "cc-by-nc-sa", "isc"]),
@@ -161,6 +162,39 @@ def test_short_names_fields_and_licence_texts(spark):
     assert {r.doc_id: r.labels for r in licenses.scan_licenses(docs).collect()} == {i: labels for i, (_, labels) in enumerate(notices)}
 
 
+def shortest(pattern) -> str:
+    """The shortest text of first alternatives that a parsed pattern matches."""
+    out = ""
+    for kind, held in pattern:
+        match str(kind):
+            case "LITERAL":
+                out += chr(held)
+            case "IN":
+                out += chr(held[0][1] if isinstance(held[0][1], int) else held[0][1][0])
+            case "MAX_REPEAT":
+                out += shortest(held[2]) * held[0]
+            case "SUBPATTERN":
+                out += shortest(held[3])
+            case "BRANCH":
+                out += shortest(held[1][0])
+    return out
+
+
+def test_every_signature_gives_its_label(spark):
+    signatures = licenses.rules()
+    notices = [(i, f"Word. {shortest(parse(pattern)).replace(licenses.FIELD, ':')}, end") for i, (_, _, pattern, _) in enumerate(signatures)]
+    found = {r.doc_id: r.labels for r in licenses.scan_licenses(spark.createDataFrame(notices, "doc_id long, text string")).collect()}
+    # The Eclipse Distribution License shares its identifier with the BSD licence, which comes first.
+    expected = {i: "bsd" if "bsd 3 clause" in notices[i][1] else label for i, (label, *_) in enumerate(signatures)}
+    assert {i: label for i, label in expected.items() if label not in found[i]} == {}
+
+
+def test_time_grows_with_the_notices_of_one_text(spark):
+    text = "This part: MIT License. That part: Apache License 2.0.\n" * 20_000
+    found = licenses.scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert (found.n_base, found.labels) == (40_000, ["apache", "mit"])
+
+
 def test_scans_without_documents(no_documents):
     assert licenses.scan_licenses(no_documents).count() == 0
     assert score_quality(no_documents, no_documents).count() == 0

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from campaign_analytics.llm.mixing import apportion, mix_sources, source_targets
 from campaign_analytics.llm.nearest_neighbours import nearest
-from campaign_analytics.llm.packing import RANKS, best_fit_plan, encoder, pack_documents
+from campaign_analytics.llm.packing import RANKS, best_fit_plan, pack_documents, token_ids
 
 
 def seats_by_quotients(votes: list[int], seats: int) -> list[int]:
@@ -88,11 +88,11 @@ def test_packing_is_a_round_trip(corpus, texts):
     assert len(sequences) <= 1.05 * sum(r.length for r in rows) / 256 + 1
 
 
-@pytest.mark.parametrize("text", ["<|endoftext|>", "a  <|endoftext|> b<|endoftext|><|endoftext|>\n", "<|endoftext", "x\u0085\u2003 \ufeffy  ", "½ Ⅷ 一二 e\u0301"])
+@pytest.mark.parametrize("text", ["<|endoftext|>", "a  <|endoftext|> b<|endoftext|><|endoftext|>\n", "<|endoftext", "x\u0085\u2003 \ufeffy  ", "½ Ⅷ 一二 e\u0301", " " * 1_000_000 + "x"])
 def test_ids_of_marks_and_rare_characters(text):
     folder = os.environ["TOKENIZER_DIR"]
     expected = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json")).encode(text, add_special_tokens=False).ids
-    assert encoder(os.path.join(folder, RANKS)).encode(text, allowed_special="all") == expected
+    assert token_ids(text, os.path.join(folder, RANKS)).tolist() == expected
 
 
 def test_plan_is_as_good_as_packing_piece_by_piece():
