@@ -50,7 +50,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     times = mix_sources(docs).where(F.col("size") > 0).groupBy("doc_id") \
         .agg(F.max(F.round(F.col("taken") / F.col("size")).cast("int")).alias("times")).where(F.col("times") > 0)
     taken = times.select("doc_id", F.explode(F.sequence(F.lit(1), F.col("times")))).select("doc_id")
-    return docs.join(broadcast_small(staged(taken, "mix_taken")), "doc_id").select(*docs.columns)
+    taken = broadcast_small(staged(taken.withColumnRenamed("doc_id", "taken_id"), "mix_taken"))
+    return docs.join(taken, F.col("doc_id").eqNullSafe(F.col("taken_id"))).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
