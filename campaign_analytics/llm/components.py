@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campaign_analytics.llm.staging import staged
+from campaign_analytics.operators.skew import lookup_join
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -15,7 +16,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbours to the smallest one it knows, then each node points all its smaller
     neighbours to their smallest (the alternating star method). The number of
     rounds grows with the logarithm of the graph's size; each is written to the
-    shared folder. Self-loops are ignored. Returns ``node`` and ``component``.
+    shared folder. A node may have very many neighbours; they are spread over many
+    tasks. Self-loops are ignored. Returns ``node`` and ``component``.
     """
     a, b = edges.columns
     stars = staged(edges.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct(), "edges")
@@ -27,9 +29,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         state = found
         both = stars.union(stars.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = both.join(least, "a").where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("m").alias("b"))
+        large = lookup_join(both, least, "a", "b", "inner").where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("m").alias("b"))
         least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(least, "a").where(F.col("b") != F.col("m")).select(F.col("b").alias("a"), F.col("m").alias("b"))
+        small = lookup_join(large, least, "a", "b", "inner").where(F.col("b") != F.col("m")).select(F.col("b").alias("a"), F.col("m").alias("b"))
         stars = staged(small.union(least).distinct(), "stars")
     return stars.select(F.col("a").alias("node"), F.col("b").alias("component")) \
         .union(stars.select("b", "b").distinct())

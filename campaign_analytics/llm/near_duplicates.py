@@ -67,12 +67,14 @@ def tile_keys(shingles: np.ndarray) -> np.ndarray:
     return key.view(np.int64)
 
 
-def bitmap(shingles: np.ndarray) -> bytes:
+def bitmap(shingles: np.ndarray, doublings: int = 1) -> bytes:
     """Per bit, whether an odd number of shingles falls on it; two to four bits for each shingle, 64 at least.
 
+    Further ``doublings`` give each shingle twice as many.
+
     A bitmap of half the length is the first half xor the second.
     """
-    bits = 1 << max(6, int(len(shingles) - 1).bit_length() + 1)
+    bits = 1 << max(6, int(len(shingles) - 1).bit_length() + doublings)
     odd = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).tobytes()
 
