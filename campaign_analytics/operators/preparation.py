@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from campaign_analytics.operators.products import quoted
 from campaign_analytics.operators.reports import exact_quantiles
+from campaign_analytics.plans.storage import new_run_dir, write_table
 
 #: The ranks of these two quantiles are the two middle ones, or twice the middle one, of up to 10**12 values.
 MIDDLE = (0.5, 0.5 + 1e-12)
@@ -94,15 +95,25 @@ def normalize(df: DataFrame, cols=None, method: str = "zscore") -> DataFrame:
 def encode_categories(df: DataFrame, column: str = "product_category_value") -> DataFrame:
     """Zero-based index per distinct non-NULL value: frequency descending, then value ascending.
 
-    Only the distinct values reach the single ordered window, never the rows.
+    The distinct values are written in order, dealt into parts. A value's index is its
+    place in its part and the number of values in the parts before it, so no task holds
+    them all.
     """
     counts = (
         df.where(quoted(column).isNotNull())
         .groupBy(quoted(column).alias("value"))
         .agg(F.count(F.lit(1)).alias("frequency"))
     )
-    w = Window.orderBy(F.desc("frequency"), F.asc("value"))
-    return counts.withColumn("index", (F.row_number().over(w) - 1).cast("int"))
+    order = [F.desc("frequency"), F.asc("value")]
+    path = new_run_dir(df.sparkSession, "ordered_categories")
+    write_table(counts.repartitionByRange(*order).sortWithinPartitions(*order)
+                .withColumns({"part": F.spark_partition_id(), "place": F.monotonically_increasing_id()}), path)
+    placed = df.sparkSession.read.parquet(path)
+    parts = placed.groupBy("part").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
+    before = F.coalesce(F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    # One row per part, however many values there are.
+    offsets = F.broadcast(parts.select("part", (before - F.col("first")).alias("offset")))
+    return placed.join(offsets, "part").select("value", "frequency", (F.col("place") + F.col("offset")).cast("int").alias("index"))
 
 
 def apply_encoding(df: DataFrame, codes: DataFrame, column: str, out: str) -> DataFrame:

@@ -13,7 +13,7 @@ from campaign_analytics.operators import campaigns as camp_ops
 from campaign_analytics.operators import features as feat_ops
 from campaign_analytics.operators import preparation as prep
 from campaign_analytics.operators import products as prod_ops
-from campaign_analytics.operators import quality, reports
+from campaign_analytics.operators import quality, reports, similarity
 from campaign_analytics.plans import storage
 from campaign_analytics.plans.inputs import output_dir, run_date, snapshot, tables
 from campaign_analytics.plans.listing_runs import cleaned_listings
@@ -137,3 +137,12 @@ def encoded_categories(spark: SparkSession, data_dir: str, as_of=None,
                        column: str = "product_category_value") -> DataFrame:
     day = run_date(spark, data_dir, as_of)
     return prep.encode_categories(listing_features_for(spark, data_dir, day), column)
+
+
+def similar_products(spark: SparkSession, data_dir: str, as_of=None, k: int = 10) -> DataFrame:
+    """For each product the ``k`` products with the most similar text embeddings as of a snapshot date."""
+    (variants,) = tables(spark, data_dir, "variants")
+    vectors = similarity.product_vectors(features_for(spark, data_dir, run_date(spark, data_dir, as_of)), variants)
+    path = storage.new_run_dir(spark, "product_vectors")
+    storage.write_table(vectors, path)
+    return similarity.similar_products(spark.read.parquet(path), k)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campaign_analytics.operators import channels
+from campaign_analytics.operators import channels, competition
 from campaign_analytics.operators import features as feat_ops
 from campaign_analytics.operators import listings as list_ops
 from campaign_analytics.operators import quality
@@ -230,3 +230,8 @@ def latest_listing_versions(spark: SparkSession, data_dir: str, out_dir: str | N
     changes = stream_table(spark, data_dir, "campaign_variants", max_files_per_trigger)
     incremental.latest_listing_versions_stream(spark, changes, out).awaitTermination()
     return incremental.read_listing_versions(spark, out)
+
+
+def competing_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of campaigns that ran at the same time and offered the same SKUs."""
+    return competition.competing_campaigns(cleaned_listings(spark, data_dir))

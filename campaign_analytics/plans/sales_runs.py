@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campaign_analytics.operators import sales
+from campaign_analytics.operators import sales, stock
 from campaign_analytics.plans import incremental, storage
 from campaign_analytics.plans.inputs import output_dir, tables
 from campaign_analytics.sources import stream_table
@@ -122,3 +122,19 @@ def sales_stream_daily(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def campaign_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.campaign_revenue(*tables(spark, data_dir, "line_item_facts", "campaign_product_dim", "invoice_line_items"))
+
+
+def _invoiced(spark: SparkSession, data_dir: str):
+    return tables(spark, data_dir, "line_item_facts", "campaign_product_dim", "invoice_line_items")
+
+
+def sold_out_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stock.sold_out_times(*_invoiced(spark, data_dir))
+
+
+def demand_without_stockouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stock.demand_without_stockouts(*_invoiced(spark, data_dir))
+
+
+def daily_stock_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stock.daily_stock_levels(*_invoiced(spark, data_dir), *tables(spark, data_dir, "campaigns"))
