@@ -98,7 +98,7 @@ def reduce_listing_versions(df: DataFrame) -> DataFrame:
 
 def merge_listing_batch(batch: DataFrame, path: str, batch_id: int) -> None:
     """Merge one batch of listing changes into the table at ``path``, which keeps one row per listing."""
-    storage.merge_batch(batch, path, batch_id, reduce_listing_versions)
+    storage.merge_batch(batch, path, batch_id, LISTING_VERSION_KEYS, reduce_listing_versions)
 
 
 def latest_listing_versions_stream(spark: SparkSession, changes_stream: DataFrame, out_dir: str,

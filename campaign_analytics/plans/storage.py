@@ -1,5 +1,5 @@
 """Where jobs write, and how: dated partitions replaced one date at a time,
-tables merged batch by batch, and fresh run folders on the shared file system."""
+tables merged batch by batch in buckets of keys, and fresh run folders on the shared file system."""
 
 from __future__ import annotations
 
@@ -79,41 +79,66 @@ def written_dates(spark: SparkSession, path: str, date_col: str = "as_of") -> se
     return {r[0] for r in rows}
 
 
-def merged_versions(spark: SparkSession, path: str) -> dict[int, str]:
-    """The complete versions of a merged table: the last batch in each, -1 if it has no rows, and its folder."""
-    found = {}
-    for folder in (f"{path}/version_a", f"{path}/version_b"):
-        if exists(spark, f"{folder}/_SUCCESS"):
-            row = spark.read.parquet(folder).select("batch_id").first()
-            found[row[0] if row else -1] = folder
-    return found
+#: Parts of a merged table, by a hash of the key. A table keeps the number it was made with.
+BUCKETS = 64
 
 
-def merge_batch(batch: DataFrame, path: str, batch_id: int, combine: Callable[[DataFrame], DataFrame]) -> None:
+def all_slots(spark: SparkSession, path: str) -> DataFrame:
+    """Every row in either slot of a merged table's buckets; none while no batch was committed."""
+    columns = spark.read.parquet(f"{path}/columns").schema
+    return spark.read.schema(columns.add("bucket", "integer").add("slot", "string")).parquet(f"{path}/rows")
+
+
+def bucket_slots(spark: SparkSession, path: str, before: int | None = None) -> dict[int, str]:
+    """Per bucket of a merged table, the slot with its newest rows, or its newest ones older than batch ``before``.
+
+    Raises ``ValueError`` if the table has rows of a batch later than ``before``.
+    """
+    if not exists(spark, f"{path}/rows"):
+        return {}
+    # The batch is constant within a file, so its column takes next to no room.
+    found = all_slots(spark, path).groupBy("bucket", "slot").agg(F.max("batch_id").alias("batch")).collect()
+    last = max((r.batch for r in found), default=-1)
+    if before is not None and last > before:
+        raise ValueError(f"{path} holds batch {last} already; batch {before} comes from another checkpoint")
+    return {r.bucket: r.slot for r in sorted(found, key=lambda r: r.batch) if before is None or r.batch < before}
+
+
+def rows_in(spark: SparkSession, path: str, slots: dict[int, str]) -> DataFrame:
+    """The rows of the given slots; the condition prunes all other folders."""
+    chosen = [(F.col("slot") == s) & F.col("bucket").isin([b for b, held in slots.items() if held == s]) for s in ("a", "b")]
+    return all_slots(spark, path).where(chosen[0] | chosen[1]).drop("bucket", "slot")
+
+
+def merge_batch(batch: DataFrame, path: str, batch_id: int, keys, combine: Callable[[DataFrame], DataFrame]) -> None:
     """Merge one micro-batch into the table at ``path``, which holds one row per key.
 
     ``combine`` reduces rows of the table and of the batch, told apart by
-    ``batch_id``, to one per key. The table has two versions: a batch is combined
-    with the newest one before it and written over the other. So a stopped merge
-    leaves the version that it read, and a replayed batch gives the same table.
+    ``batch_id``, to one per key. The table lies in buckets of keys, and a batch
+    rewrites only those that it has rows for. Each bucket has two slots: the rows
+    before the batch are read from one and the merged ones written to the other. So a
+    stopped merge leaves what it read, and a replayed batch gives the same table.
     """
     spark = batch.sparkSession
-    versions = merged_versions(spark, path)
-    older = [n for n in versions if n < batch_id]
-    if versions and not older and max(versions) > batch_id:
-        raise ValueError(f"{path} holds batch {max(versions)} already; batch {batch_id} comes from another checkpoint")
-    rows, target = batch.withColumn("batch_id", F.lit(batch_id).cast("long")), f"{path}/version_a"
-    if older:
-        held = versions[max(older)]
-        rows = spark.read.parquet(held).unionByName(rows)
-        target = f"{path}/version_b" if held == target else target
-    write_table(combine(rows).withColumn("batch_id", F.lit(batch_id).cast("long")), target)
+    rows = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    if not exists(spark, f"{path}/columns/_SUCCESS"):
+        write_table(spark.createDataFrame([], rows.schema), f"{path}/columns")
+    slots, bucket = bucket_slots(spark, path, batch_id), F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)).cast("int")
+    touched = {r[0] for r in batch.select(bucket).distinct().collect()}
+    held = {b: s for b, s in slots.items() if b in touched}
+    if held:
+        rows = rows_in(spark, path, held).unionByName(rows)
+    slot = F.when(F.col("bucket").isin([b for b, s in held.items() if s == "a"]), "b").otherwise("a")
+    merged = combine(rows).withColumn("batch_id", F.lit(batch_id).cast("long")).withColumn("bucket", bucket).withColumn("slot", slot)
+    # A bucket's rows go to few files; adaptive execution splits a large one.
+    merged.hint("rebalance", "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy("bucket", "slot").parquet(f"{path}/rows")
 
 
 def read_merged(spark: SparkSession, path: str) -> DataFrame:
-    """The newest complete version of a merged table. Later batches write over it in turn."""
-    versions = merged_versions(spark, path)
-    return spark.read.parquet(versions[max(versions)] if versions else path).drop("batch_id")
+    """The newest rows of a merged table. Later batches write over them in turn."""
+    slots = bucket_slots(spark, path)
+    return (rows_in(spark, path, slots) if slots else spark.read.parquet(f"{path}/columns")).drop("batch_id")
 
 
 def latest_per_key(rows: DataFrame, keys) -> DataFrame:

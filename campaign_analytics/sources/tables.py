@@ -19,6 +19,17 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+_STORED: dict[tuple[str, str], StructType] = {}
+
+
+def stored_schema(spark: SparkSession, path: str) -> StructType:
+    """The schema of a table's files, read once per application and path."""
+    key = (spark.sparkContext.applicationId, path)
+    if key not in _STORED:
+        _STORED[key] = spark.read.parquet(path).schema
+    return _STORED[key]
+
+
 def table_schema(spark: SparkSession, data_dir: str, name: str) -> StructType:
     """The declared schema of a source table, checked against its files.
 
@@ -26,7 +37,7 @@ def table_schema(spark: SparkSession, data_dir: str, name: str) -> StructType:
     snapshots keep all columns of the files, in their order, since the number of
     embedding columns varies.
     """
-    stored = spark.read.parquet(table_path(data_dir, name)).schema
+    stored = stored_schema(spark, table_path(data_dir, name))
     declared = SCHEMAS.get(name, stored)
     missing = [c for c in declared.names if c not in stored.names and not EMBEDDING_COLUMN.match(c)]
     if missing:
@@ -48,12 +59,12 @@ def _is_file(spark: SparkSession, path: str) -> bool:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a source table as a stream of arriving files, with its declared schema.
+    """Read a source table as a stream of arriving files, with its checked schema (see ``table_schema``).
 
     A table stored as one file is streamed from its folder with a file-name
     filter, since a file stream watches folders.
     """
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(table_schema(spark, data_dir, name))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     path = table_path(data_dir, name)

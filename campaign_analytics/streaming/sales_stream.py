@@ -43,7 +43,7 @@ def daily_counts(lines: DataFrame, lateness: str = "30 days") -> DataFrame:
 
 def _start(updates: DataFrame, keys, out_dir: str, trigger_once: bool):
     def upsert(batch, batch_id):
-        storage.merge_batch(batch, f"{out_dir}/result", batch_id, lambda rows: storage.latest_per_key(rows, keys))
+        storage.merge_batch(batch, f"{out_dir}/result", batch_id, keys, lambda rows: storage.latest_per_key(rows, keys))
 
     writer = (
         updates.writeStream.outputMode("update")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from pathlib import Path
 
 import pytest
 
@@ -21,25 +22,46 @@ def test_merged_table_keeps_one_row_per_key(spark, scratch):
     batches = [[(1, "a"), (2, "a"), (None, "a")], [(2, "b"), (None, "b")], [(3, "c")]]
     for n, rows in enumerate(batches):
         for _ in range(2):  # the second time is a replay
-            storage.merge_batch(spark.createDataFrame(rows, "k int, v string"), path, n, newest)
+            storage.merge_batch(spark.createDataFrame(rows, "k int, v string"), path, n, ["k"], newest)
     found = storage.read_merged(spark, path).collect()
     assert len(found) == 4 and {(r.k, r.v) for r in found} == {(1, "a"), (2, "b"), (None, "b"), (3, "c")}
     with pytest.raises(ValueError, match="another checkpoint"):
-        storage.merge_batch(spark.createDataFrame([(9, "z")], "k int, v string"), path, 0, newest)
+        storage.merge_batch(spark.createDataFrame([(9, "z")], "k int, v string"), path, 0, ["k"], newest)
 
 
 def test_stopped_merge_loses_nothing(spark, scratch):
     path = f"{scratch}/t"
     for n in range(3):
-        storage.merge_batch(spark.createDataFrame([(n, "a")], "k int, v string"), path, n, newest)
+        storage.merge_batch(spark.createDataFrame([(n, "a")], "k int, v string"), path, n, ["k"], newest)
     broken = spark.createDataFrame([(9, "z")], "k int, v string").selectExpr("k", "raise_error('stop') AS v")
     with pytest.raises(Exception, match="stop"):
-        storage.merge_batch(broken, path, 3, newest)
+        storage.merge_batch(broken, path, 3, ["k"], newest)
     assert {r.k for r in storage.read_merged(spark, path).collect()} == {0, 1, 2}
-    storage.merge_batch(spark.createDataFrame([(3, "a")], "k int, v string"), path, 3, newest)
+    storage.merge_batch(spark.createDataFrame([(3, "a")], "k int, v string"), path, 3, ["k"], newest)
     assert {r.k for r in storage.read_merged(spark, path).collect()} == {0, 1, 2, 3}
 
 
+def test_a_batch_rewrites_only_the_buckets_of_its_keys(spark, scratch):
+    path = f"{scratch}/t"
+    storage.merge_batch(spark.range(1000).selectExpr("id AS k", "'a' AS v"), path, 0, ["k"], newest)
+    files = lambda: {str(f): f.stat().st_mtime_ns for f in Path(path).glob("rows/*/*/*.parquet")}
+    before = files()
+    for n in (1, 2, 3):
+        storage.merge_batch(spark.createDataFrame([(5, "b"), (2000 + n, "b")], "k long, v string"), path, n, ["k"], newest)
+    after = files()
+    untouched = {f for f in before if after.get(f) == before[f]}
+    assert len({Path(f).parent.parent for f in before}) == storage.BUCKETS
+    assert len({Path(f).parent.parent for f in untouched}) >= storage.BUCKETS - 4
+    found = {r.k: r.v for r in storage.read_merged(spark, path).collect()}
+    assert found == {k: "b" if k == 5 or k > 1000 else "a" for k in [*range(1000), 2001, 2002, 2003]}
+
+
+def test_merged_table_without_rows(spark, scratch):
+    storage.merge_batch(spark.createDataFrame([], "k int, v string"), f"{scratch}/t", 0, ["k"], newest)
+    found = storage.read_merged(spark, f"{scratch}/t")
+    assert found.columns == ["k", "v"] and found.count() == 0
+
+
 def test_histories_carry_over_months(spark):
     rng = random.Random(3)
     first = dt.datetime(2020, 1, 30)
