@@ -8,6 +8,13 @@ from pyspark.sql import functions as F
 
 from campaign_analytics.functions import columns as C
 from campaign_analytics.operators.listings import LISTING_COLUMNS
+from campaign_analytics.operators.products import (
+    DEFAULT_TIMEZONE,
+    DEFAULT_VERSION,
+    FIXED_FEATURE_COLUMNS,
+    select_feature_columns,
+    select_feature_version,
+)
 
 
 def attach_product_features(listings: DataFrame, features: DataFrame) -> DataFrame:
@@ -36,6 +43,39 @@ def listing_features(listings: DataFrame, features: DataFrame) -> DataFrame:
     return with_duration(with_year(attach_product_features(listings, features)))
 
 
+def with_feature_date(listings: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """``feature_date``: the newest snapshot date before the UTC day of the listing's start, NULL if there is none.
+
+    The dates are looked up for each distinct start day. Both are days of a calendar, a
+    few hundred a year at any number of listings, so one task orders them all.
+    """
+    no_date = F.lit(None).cast("date")
+    starts = listings.select(C.utc_date("start").alias("_day")).distinct().select("_day", no_date.alias("_taken"))
+    taken = snapshots.select("snapshot_date").distinct().select(F.col("snapshot_date").alias("_day"), F.col("snapshot_date").alias("_taken"))
+    earlier = Window.orderBy(F.unix_date("_day")).rangeBetween(Window.unboundedPreceding, -1)
+    known = starts.union(taken).withColumn("feature_date", F.max("_taken").over(earlier)).where(F.col("_taken").isNull())
+    return listings.withColumn("_day", C.utc_date("start")).join(F.broadcast(known.drop("_taken")), "_day", "left").drop("_day")
+
+
+def listing_features_at_start(listings: DataFrame, snapshots: DataFrame, timezone: str = DEFAULT_TIMEZONE,
+                              version: str = DEFAULT_VERSION) -> DataFrame:
+    """Listing features as they were known when each campaign started.
+
+    Like ``listing_features``, but every listing gets the features of its own
+    ``feature_date``, so nothing that was learned about a product later reaches it. A
+    SKU that is missing from that snapshot keeps NULL features. ``snapshots`` holds all
+    dates; those that no campaign needs are dropped before anything is shuffled.
+    ``listings`` is read twice and should be a written table.
+    """
+    dated = with_feature_date(listings, snapshots)
+    needed = dated.select(F.col("feature_date").alias("snapshot_date")).distinct()
+    of_version = select_feature_version(snapshots, timezone, version).join(F.broadcast(needed), "snapshot_date", "left_semi")
+    known = select_feature_columns(of_version, ("snapshot_date", *FIXED_FEATURE_COLUMNS)).distinct() \
+        .withColumnRenamed("snapshot_date", "feature_date")
+    found = with_duration(with_year(dated.join(known, ["sku", "feature_date"], "left")))
+    return found.select("sku", *[c for c in found.columns if c not in ("sku", "feature_date")], "feature_date")
+
+
 def with_discount(df: DataFrame) -> DataFrame:
     """``percent_discount``: the discount off list price as a fraction (0.25 = a quarter off)."""
     return df.withColumn("percent_discount", C.discount_fraction())

@@ -14,20 +14,23 @@ from campaign_analytics.operators.products import embedding_columns, quoted
 NEIGHBOURS = "product_id long, similar_product_id long, similarity double"
 
 
-def product_vectors(features: DataFrame, variants: DataFrame) -> DataFrame:
-    """``product_id`` and ``vector``: the mean of every embedding column over the product's features.
+def mean_vectors(features: DataFrame, key: str) -> DataFrame:
+    """``key`` and ``vector``: the mean of every embedding column over the rows of the key.
 
-    NULL, NaN and infinite values are skipped. Products without a value in some column, or with zeros only, are left out.
+    NULL, NaN and infinite values are skipped. Keys without a value in some column, or with zeros only, are left out.
     """
-    columns = embedding_columns(features)
     finite = lambda c: F.when(~F.isnan(quoted(c)) & (F.abs(quoted(c)) != float("inf")), quoted(c))
-    owners = variants.where(F.col("product_id").isNotNull()).select("sku", "product_id").distinct()
-    means = features.join(owners, "sku").groupBy("product_id").agg(*[F.avg(finite(c)).alias(f"m{i}") for i, c in enumerate(columns)])
-    vector = F.array(*[F.col(f"m{i}") for i in range(len(columns))]).cast("array<double>")
-    return means.select("product_id", vector.alias("vector")) \
+    vector = F.array(*[F.avg(finite(c)) for c in embedding_columns(features)]).cast("array<double>")
+    return features.groupBy(key).agg(vector.alias("vector")) \
         .where(~F.exists("vector", lambda x: x.isNull()) & F.exists("vector", lambda x: x != 0))
 
 
+def product_vectors(features: DataFrame, variants: DataFrame) -> DataFrame:
+    """The mean vector of each product over the features of its SKUs (see ``mean_vectors``)."""
+    owners = variants.where(F.col("product_id").isNotNull()).select("sku", "product_id").distinct()
+    return mean_vectors(features.join(owners, "sku"), "product_id")
+
+
 def similar_products(vectors: DataFrame, k: int = 10, cell_products: int = 1000, probes: int = 16) -> DataFrame:
     """For each product the ``k`` others whose vectors have the largest cosine with its own.
 

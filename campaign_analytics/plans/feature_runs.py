@@ -13,7 +13,7 @@ from campaign_analytics.operators import campaigns as camp_ops
 from campaign_analytics.operators import features as feat_ops
 from campaign_analytics.operators import preparation as prep
 from campaign_analytics.operators import products as prod_ops
-from campaign_analytics.operators import quality, reports, similarity
+from campaign_analytics.operators import alternatives, pricing, quality, reports, similarity
 from campaign_analytics.plans import storage
 from campaign_analytics.plans.inputs import output_dir, run_date, snapshot, tables
 from campaign_analytics.plans.listing_runs import cleaned_listings
@@ -146,3 +146,29 @@ def similar_products(spark: SparkSession, data_dir: str, as_of=None, k: int = 10
     path = storage.new_run_dir(spark, "product_vectors")
     storage.write_table(vectors, path)
     return similarity.similar_products(spark.read.parquet(path), k)
+
+
+def listing_features_at_start(spark: SparkSession, data_dir: str, snapshots: DataFrame | None = None) -> DataFrame:
+    """Listing features as known when each campaign started, from the history of product snapshots.
+
+    ``snapshots`` replaces the stored history when given.
+    """
+    if snapshots is None:
+        (snapshots,) = tables(spark, data_dir, "product_snapshots")
+    path = storage.new_run_dir(spark, "listings_at_start")
+    storage.write_table(cleaned_listings(spark, data_dir), path)
+    return feat_ops.listing_features_at_start(spark.read.parquet(path), snapshots)
+
+
+def sold_out_alternatives(spark: SparkSession, data_dir: str, as_of=None, k: int = 5) -> DataFrame:
+    """For each SKU that sold out during a campaign, the ``k`` most similar SKUs that the campaign still had."""
+    sources = tables(spark, data_dir, "line_item_facts", "campaign_product_dim", "invoice_line_items")
+    path = storage.new_run_dir(spark, "stocked_skus")
+    storage.write_table(alternatives.stocked_skus(*sources, features_for(spark, data_dir, run_date(spark, data_dir, as_of))), path)
+    return alternatives.sold_out_alternatives(spark.read.parquet(path), k)
+
+
+def price_response(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Per product category, how strongly the units sold respond to price."""
+    sold = pricing.prices_paid(*tables(spark, data_dir, "line_item_facts", "campaign_product_dim", "invoice_line_items"))
+    return pricing.price_response(sold, features_for(spark, data_dir, run_date(spark, data_dir, as_of)))

@@ -1,4 +1,4 @@
-"""Sold-out times, competing campaigns, similar products and the revenue forecast, worked out by hand or brute force."""
+"""Sold-out times, alternatives, price response, competing campaigns, similar products and the revenue forecast, worked out by hand or brute force."""
 
 from __future__ import annotations
 
@@ -7,11 +7,11 @@ import json
 
 import numpy as np
 import pytest
-from builders import frame, ts
+from builders import frame, money, ts
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import functions as F
 
-from campaign_analytics.operators import competition, similarity, stock
+from campaign_analytics.operators import alternatives, competition, pricing, similarity, stock
 from campaign_analytics.plans import forecasts
 
 
@@ -88,6 +88,40 @@ def test_vectors_of_products(spark):
     assert similarity.similar_products(vectors.limit(1)).count() == 0
 
 
+@pytest.mark.parametrize("block", [1000, 7])
+def test_alternatives_were_still_in_stock(spark, block):
+    """Against all pairs of a campaign; many SKUs sell out at the same time, and one campaign has a single SKU."""
+    rng = np.random.default_rng(5)
+    sold = {(c, f"S{i}"): int(rng.integers(0, 12)) if i % 3 else None for c, n in ((1, 90), (2, 4), (3, 1), (4, 30)) for i in range(1, n + 1) if c != 4 or i % 3 == 0}
+    vector = {f"S{i}": rng.normal(size=4) for i in range(1, 91)}
+    rows = [(c, s, None if h is None else ts("2020-03-11") + dt.timedelta(hours=h), vector[s].tolist()) for (c, s), h in sold.items()]
+    found = alternatives.sold_out_alternatives(spark.createDataFrame(rows, "campaign_id long, sku string, sold_out_at timestamp, vector array<double>"), 5, block)
+    cosine = lambda a, b: float(vector[a] @ vector[b] / np.linalg.norm(vector[a]) / np.linalg.norm(vector[b]))
+    expected = {}
+    for (c, s), h in sold.items():
+        left = [o for (d, o), end in sold.items() if d == c and o != s and (end is None or end > h)] if h is not None else []
+        expected |= {(c, s, o): cosine(s, o) for o in sorted(left, key=lambda o: -cosine(s, o))[:5]}
+    assert {tuple(r)[:3]: r.similarity for r in found.collect()} == pytest.approx(expected)
+
+
+def test_only_stocked_skus_with_a_vector_are_offered(spark, sales):
+    features = spark.createDataFrame([("A", 1.0), ("A", 3.0), ("B", float("inf")), ("C", -1.0), ("D", 1.0)], "sku string, product_doc2vec_index_0_value double")
+    found = {r.sku: (r.sold_out_at and f"{r.sold_out_at:%H:%M}", r.vector) for r in alternatives.stocked_skus(*sales, features).collect()}
+    assert found == {"A": ("11:30", [2.0]), "C": (None, [-1.0])}
+
+
+def test_price_response_compares_a_sku_only_with_itself(spark):
+    """Units fall with the square of the price of A and B, which differ in level; C never changes its price, D has no features."""
+    sales = [(1, "A", 100, 10), (2, "A", 25, 20), (1, "B", 8, 100), (2, "B", 2, 200), (1, "C", 9, 5), (2, "C", 90, 5), (1, "D", 3, 7), (3, "C", -1, 5)]
+    dim = frame(spark, "campaign_product_dim", [dict(campaign_product_id=i, campaign_id=c, sku=s) for i, (c, s, _, _) in enumerate(sales)])
+    facts = frame(spark, "line_item_facts", [dict(line_item_id=i, campaign_product_id=i % 10, sold_ts=ts("2020-03-11")) for i in [*range(8), 0, 10]])
+    amounts = [(i, n, money(p)) for i, (_, _, n, p) in enumerate(sales)] + [(0, 100, money(10)), (10, None, money(3))]
+    invoices = spark.createDataFrame(amounts, "line_item_id long, units long, unit_price decimal(12,2)")
+    features = spark.createDataFrame([("A", "shoes"), ("B", "shoes"), ("B", "hats"), ("C", "bags"), ("C", "bags")], "sku string, product_category_value string")
+    found = {r[0]: tuple(r)[1:] for r in pricing.price_response(pricing.prices_paid(facts, dim, invoices), features).collect()}
+    assert found == {"shoes": (2, 4, pytest.approx(-2)), "hats": (1, 2, pytest.approx(-2)), "bags": (1, 2, None), None: (1, 1, None)}
+
+
 def test_forecast_learns_only_from_earlier_sales(spark, small_dir, data_root, tmp_path):
     given, changed = data_root / "sf0.01", tmp_path / "changed"
     changed.mkdir()

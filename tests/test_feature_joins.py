@@ -29,3 +29,20 @@ def test_gate_raises_on_a_listing_deleted_before_its_start(spark):
     quality.assert_none_deleted_before_start(spark.createDataFrame(kept, rows))
     with pytest.raises(DataQualityError):
         quality.assert_none_deleted_before_start(spark.createDataFrame([*kept, (1, "D", start, 1, ts("2020-03-10 08:59:59"))], rows))
+
+
+def test_listings_get_the_newest_features_from_before_their_start(spark):
+    """One snapshot is taken on a start day itself, and one holds only another version; SKU B is missing from the second."""
+    taken = [("2020-01-01", "A", "old"), ("2020-01-01", "B", "old"), ("2020-02-01", "A", "new"), ("2020-02-01", "A", "new"), ("2020-03-10", "A", "late")]
+    rows = [dict(snapshot_date=ts(d).date(), sku=s, timezone="utc", version="20200801", product_category_value=c) for d, s, c in taken]
+    rows.append(dict(snapshot_date=ts("2020-03-05").date(), sku="A", timezone="utc", version="20200101", product_category_value="other"))
+    starts = [("2020-01-01 23:00:00", None, None, None), ("2020-02-01 00:00:00", "2020-01-01", "old", "old"),
+              ("2020-02-02 00:00:00", "2020-02-01", "new", None), ("2020-03-10 12:00:00", "2020-03-05", None, None), ("2020-03-11 00:00:00", "2020-03-10", "late", None)]
+    offers = [listings.campaign_listings(*one_listing(spark, campaign=dict(id=i, start=ts(start)), listing=dict(campaign_id=i), variant=dict(sku=sku)))
+              for i, (start, *_) in enumerate(starts) for sku in "AB"]
+    for of_campaign in offers[1:]:
+        offers[0] = offers[0].union(of_campaign)
+    found = features.listing_features_at_start(offers[0], frame(spark, "product_snapshots", rows))
+    assert found.columns[-3:] == ["year", "duration", "feature_date"]
+    seen = {(r.campaign_id, r.sku): (r.feature_date and str(r.feature_date), r.product_category_value) for r in found.collect()}
+    assert seen == {(i, sku): (date, c) for i, (_, date, a, b) in enumerate(starts) for sku, c in (("A", a), ("B", b))}
