@@ -43,6 +43,23 @@ def listing_features(listings: DataFrame, features: DataFrame) -> DataFrame:
     return with_duration(with_year(attach_product_features(listings, features)))
 
 
+def listing_features_by_date(listings: DataFrame, snapshots: DataFrame, dates: list, timezone: str = DEFAULT_TIMEZONE,
+                             version: str = DEFAULT_VERSION) -> DataFrame:
+    """``listing_features`` of every one of ``dates``, with the snapshot date as ``as_of``.
+
+    All dates share one join. For that, a SKU gets a row without features for each date
+    whose snapshot misses it; listings of SKUs that no snapshot has are repeated per date after the join.
+    """
+    of_dates = select_feature_version(snapshots, timezone, version).where(F.col("snapshot_date").isin(dates))
+    known = select_feature_columns(of_dates, ("snapshot_date", *FIXED_FEATURE_COLUMNS)).distinct().withColumnRenamed("snapshot_date", "as_of")
+    every = F.array(*[F.lit(d) for d in dates])
+    missed = of_dates.groupBy("sku").agg(F.collect_set("snapshot_date").alias("_held")) \
+        .select("sku", F.explode(F.array_except(every, "_held")).alias("as_of"))
+    found = listing_features(listings, known.unionByName(missed, allowMissingColumns=True))
+    own = F.when(F.col("as_of").isNull(), every).otherwise(F.array("as_of"))
+    return found.withColumn("as_of", F.explode(own))
+
+
 def with_feature_date(listings: DataFrame, snapshots: DataFrame) -> DataFrame:
     """``feature_date``: the newest snapshot date before the UTC day of the listing's start, NULL if there is none.
 

@@ -40,9 +40,14 @@ def write_table(df: DataFrame, path: str) -> None:
 
 
 def write_dated(df: DataFrame, path: str, as_of, date_col: str = "as_of") -> None:
-    """Write ``df`` as the ``date_col = as_of`` partition of ``path``, replacing only that date.
+    """Write ``df`` as the ``date_col = as_of`` partition of ``path``, replacing only that date."""
+    write_dates(df.withColumn(date_col, F.lit(as_of).cast("date")), path, [as_of], date_col)
 
-    Dynamic partition overwrite stages the files and swaps the one partition at
+
+def write_dates(df: DataFrame, path: str, dates, date_col: str = "as_of") -> None:
+    """Write ``df``, which has rows for all of ``dates`` or none at all, as those partitions of ``path``.
+
+    Dynamic partition overwrite stages the files and swaps each partition at
     commit, so a rerun after a failure leaves the same table. It leaves a partition
     alone that gets no rows, so an empty result is written there by itself: the date
     then has none, and the table keeps its columns.
@@ -50,14 +55,13 @@ def write_dated(df: DataFrame, path: str, as_of, date_col: str = "as_of") -> Non
     written = Observation()
     (
         df.observe(written, F.count(F.lit(1)).alias("n"))
-        .withColumn(date_col, F.lit(as_of).cast("date"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(date_col)
         .parquet(path)
     )
-    if not written.get["n"]:
-        df.sparkSession.createDataFrame([], df.schema).write.mode("overwrite").parquet(f"{path}/{date_col}={as_of}")
+    for day in () if written.get["n"] else dates:
+        df.sparkSession.createDataFrame([], df.drop(date_col).schema).write.mode("overwrite").parquet(f"{path}/{date_col}={day}")
 
 
 def read_dated(spark: SparkSession, path: str, as_of=None, date_col: str = "as_of") -> DataFrame:

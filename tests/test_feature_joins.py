@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 from builders import frame, one_listing, ts
+from pyspark.sql import functions as F
 
 from campaign_analytics.errors import DataQualityError
 from campaign_analytics.operators import features, listings, products, quality
@@ -46,3 +47,17 @@ def test_listings_get_the_newest_features_from_before_their_start(spark):
     assert found.columns[-3:] == ["year", "duration", "feature_date"]
     seen = {(r.campaign_id, r.sku): (r.feature_date and str(r.feature_date), r.product_category_value) for r in found.collect()}
     assert seen == {(i, sku): (date, c) for i, (_, date, a, b) in enumerate(starts) for sku, c in (("A", a), ("B", b))}
+
+
+def test_features_of_many_dates_equal_those_of_each(spark):
+    """A has differing rows on one date, B misses a date, C is in no snapshot, and the last date holds another version only."""
+    taken = [("2020-01-01", "A", "shoes"), ("2020-01-01", "A", "hats"), ("2020-01-02", "A", None), ("2020-01-02", "B", "bags"), ("2020-01-03", "A", "late")]
+    snapshots = frame(spark, "product_snapshots", [
+        dict(snapshot_date=ts(d).date(), sku=s, timezone="utc", version="20200101" if c == "late" else "20200801", product_category_value=c) for d, s, c in taken])
+    a, b, c = (listings.campaign_listings(*one_listing(spark, variant=dict(sku=s))) for s in "ABC")
+    offers, days = a.union(b).union(c), sorted({ts(d).date() for d, _, _ in taken})
+    found = features.listing_features_by_date(offers, snapshots, days)
+    seen = sorted((r.as_of, r.sku, r.product_category_value or "", r.duration) for r in found.collect())
+    each = {d: features.listing_features(offers, products.product_features(snapshots.where(F.col("snapshot_date") == d))) for d in days}
+    assert seen == sorted((d, r.sku, r.product_category_value or "", r.duration) for d, df in each.items() for r in df.collect())
+    assert len(seen) == 10
