@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campaign_analytics.operators import channels, competition
+from campaign_analytics.operators import channels, competition, components
 from campaign_analytics.operators import features as feat_ops
 from campaign_analytics.operators import listings as list_ops
 from campaign_analytics.operators import quality
@@ -214,6 +214,12 @@ def sku_spelling_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.sku_spelling_conflicts(variants)
 
 
+def product_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Variants grouped into real products where the catalogue holds one product under several ids."""
+    (variants,) = tables(spark, data_dir, "variants")
+    return components.product_groups(variants, storage.written)
+
+
 def stock_source_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     cv, variants, dim = tables(spark, data_dir, "campaign_variants", "variants", "campaign_product_dim")
     return channels.stock_source_mismatch(cv, variants, dim)

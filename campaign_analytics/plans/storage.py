@@ -39,6 +39,13 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder of this run and read again, so that later steps do not compute it anew."""
+    path = new_run_dir(df.sparkSession, name)
+    write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_dated(df: DataFrame, path: str, as_of, date_col: str = "as_of") -> None:
     """Write ``df`` as the ``date_col = as_of`` partition of ``path``, replacing only that date."""
     write_dates(df.withColumn(date_col, F.lit(as_of).cast("date")), path, [as_of], date_col)

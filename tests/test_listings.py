@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import frame, money, one_listing, ts
-from campaign_analytics.operators import features, listings, products
+from campaign_analytics.operators import components, features, listings, products
+from campaign_analytics.plans import storage
 
 
 def clean(spark, **changes):
@@ -113,3 +114,11 @@ def test_listing_history_orders_ties_by_campaign(spark):
     df = spark.createDataFrame(rows).select(*listings.LISTING_COLUMNS)
     out = {r["campaign_id"]: (r["previously_sold"], r["lag_start"]) for r in features.listing_history(df).collect()}
     assert out == {1: (0, None), 2: (1, start), 3: (1, start)}
+
+
+def test_variants_group_through_a_long_chain_of_links(spark):
+    """Variant i shares its product with the next one and its SKU with the one before, in other case or with blanks around."""
+    chain = [dict(id=500 - i, product_id=i // 2, sku=f" sk{(i + 1) // 2} " if i % 2 else f"SK{(i + 1) // 2}") for i in range(300)]
+    alone = [dict(id=i, product_id=None, sku=s) for i, s in enumerate([None, None, "", "  ", "x", "x\t"])]
+    found = components.product_groups(frame(spark, "variants", chain + alone), storage.written)
+    assert {tuple(r) for r in found.collect()} == {(v["id"], 201) for v in chain} | {(v["id"], v["id"]) for v in alone}
