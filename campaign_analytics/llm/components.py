@@ -1,35 +1,13 @@
-"""Connected components of a graph that is too large for one machine."""
+"""Connected components of near-duplicate links, each round written to the shared folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from campaign_analytics.llm.staging import staged
+from campaign_analytics.operators import components
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """The component of every node that has an edge, named by its smallest node.
-
-    ``edges`` has two columns of node ids. In turn, each node hands its larger
-    neighbours to the smallest one it knows, then each node points all its smaller
-    neighbours to their smallest (the alternating star method). The number of
-    rounds grows with the logarithm of the graph's size; each is written to the
-    shared folder. Self-loops are ignored. Returns ``node`` and ``component``.
-    """
-    a, b = edges.columns
-    stars = staged(edges.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct(), "edges")
-    state = None
-    while True:
-        found = stars.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if found == state or not found[0]:
-            break
-        state = found
-        both = stars.union(stars.select("b", "a"))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = both.join(least, "a").where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("m").alias("b"))
-        least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(least, "a").where(F.col("b") != F.col("m")).select(F.col("b").alias("a"), F.col("m").alias("b"))
-        stars = staged(small.union(least).distinct(), "stars")
-    return stars.select(F.col("a").alias("node"), F.col("b").alias("component")) \
-        .union(stars.select("b", "b").distinct())
+    """``node`` and ``component``, the smallest node that links reach, for every node with an edge."""
+    return components.connected_components(edges, staged)
