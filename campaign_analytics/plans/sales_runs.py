@@ -10,7 +10,7 @@ from campaign_analytics.operators import sales, stock
 from campaign_analytics.plans import incremental, storage
 from campaign_analytics.plans.inputs import output_dir, tables
 from campaign_analytics.sources import stream_table
-from campaign_analytics.streaming import sales_stream
+from campaign_analytics.streaming import invoiced_lines, sales_stream
 
 
 def _line_inputs(spark: SparkSession, data_dir: str):
@@ -120,6 +120,18 @@ def sales_stream_daily(spark: SparkSession, data_dir: str, out_dir: str | None =
         "campaign_product_id", "window_start", "window_end", "lines")
 
 
+def invoiced_sales_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Sold lines with their invoiced amounts, both read as streams.
+
+    Rerunning with the same ``out_dir`` takes in what arrived since and publishes the lines that it completes.
+    """
+    out = output_dir(spark, "invoiced_sales_stream", out_dir)
+    lines, invoices = (stream_table(spark, data_dir, name, max_files_per_trigger) for name in ("line_item_facts", "invoice_line_items"))
+    invoiced_lines.start_invoiced_lines(lines, invoices, out).awaitTermination()
+    return invoiced_lines.read_result(spark, out)
+
+
 def campaign_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.campaign_revenue(*tables(spark, data_dir, "line_item_facts", "campaign_product_dim", "invoice_line_items"))
 
