@@ -10,13 +10,14 @@ from re._parser import parse
 
 import brute_force as plain
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from campaign_analytics.llm import language_model as lm
 from campaign_analytics.llm import licenses
 from campaign_analytics.llm.quality_rules import score_quality
-from campaign_analytics.llm.toxicity import score_toxicity, train
+from campaign_analytics.llm.toxicity import marks_of, score_toxicity, sentence_kinds, train
 
 
 def test_surface_counts_and_verdict(corpus, texts):
@@ -62,6 +63,17 @@ def test_sentences_are_found_from_labels_of_documents(spark):
     assert all(found[i].score == 0 and found[i].worst_sentence is None for i in (5000, 5001, 5002))
 
 
+def test_sentences_with_the_same_marks_are_one_kind(spark):
+    """So a text of very many sentences gives the fit a few numbers, and never more marks than allowed."""
+    marks = np.sort(marks_of(pa.array(["vile rude"]))[1][:2])
+    texts = ["Vile one. So rude! RUDE, vile. Fine day\nVile vile", "vile thing. nice. " * 50_000, "", None, "All fine."]
+    df = spark.createDataFrame([(i % 2, t) for i, t in enumerate(texts)], "toxic int, text string").coalesce(1)
+    rows = sentence_kinds(df, marks, max_marks=100).collect()
+    assert [(r.plain, sorted(zip(r.times, r.sizes)), len(r.marks)) for r in rows] \
+        == [(1, [(1, 1), (1, 2), (2, 1)], 4), (50_000, [(50_000, 1)], 1), (0, [], 0), (0, [], 0), (1, [], 0)]
+    assert all(sum(r.sizes) == len(r.marks) <= 2 for r in sentence_kinds(df, marks, max_marks=2).collect())
+
+
 def test_toxicity_without_labels_or_documents(corpus, no_documents):
     model = train(corpus, corpus.select("doc_id", F.lit(None).cast("int").alias("toxic")))
     assert all(0 <= r.score < 0.01 for r in score_toxicity(corpus, model).collect())
