@@ -2,8 +2,9 @@
 
 The two halves of a line may come in either order and any time apart, and copies
 of a half may follow much later. Each stream is made distinct by line id and the
-two are joined on it, so each is shuffled once. No half is ever given up: there is no watermark, and the state keeps a row for every line. Keep it
-on disk (RocksDB) where lines are many.
+two are joined on it, so each is shuffled once. No half is ever given up: there is
+no watermark, and the state keeps a row for every line. Keep it on disk (RocksDB)
+where lines are many.
 
 A line is published once, in the batch that completes it, by appending files; no
 batch rewrites earlier ones. The file sink records its files per batch, so a
