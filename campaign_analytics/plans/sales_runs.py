@@ -116,8 +116,7 @@ def sales_stream_daily(spark: SparkSession, data_dir: str, out_dir: str | None =
     out = output_dir(spark, "sales_stream_daily", out_dir)
     stream = stream_table(spark, data_dir, "line_item_facts", max_files_per_trigger)
     sales_stream.start_daily_counts(stream, out, lateness).awaitTermination()
-    return sales_stream.read_result(spark, out).select(
-        "campaign_product_id", "window_start", "window_end", "lines")
+    return sales_stream.read_daily_counts(spark, out)
 
 
 def invoiced_sales_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
