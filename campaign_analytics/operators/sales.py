@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from campaign_analytics.functions import columns as C
 from campaign_analytics.operators.broadcast import DEFAULT_BROADCAST_BYTES, broadcast_small
+from campaign_analytics.operators.distinct import one_per_key, tasks_for
 from campaign_analytics.operators.skew import lookup_join
 
 SOLD_LINE_COLUMNS = ["line_item_id", "campaign_product_id", "sales_channel_id", "sold_ts"]
@@ -23,12 +24,12 @@ SOLD_LINE_REASONS = ("unknown_product", "null_channel", "unknown_channel")
 
 def distinct_lines(facts: DataFrame) -> DataFrame:
     """One row per line id; copies of a line are identical, so any copy stands for it."""
-    return facts.dropDuplicates(["line_item_id"]).select(*SOLD_LINE_COLUMNS)
+    return one_per_key(facts, "line_item_id").select(*SOLD_LINE_COLUMNS)
 
 
 def lines_with_copies(facts: DataFrame) -> DataFrame:
     """One row per line id with ``copies``, the number of input rows carrying it."""
-    return facts.groupBy("line_item_id").agg(
+    return facts.repartition(tasks_for(facts), "line_item_id").groupBy("line_item_id").agg(
         F.any_value("campaign_product_id").alias("campaign_product_id"),
         F.any_value("sales_channel_id").alias("sales_channel_id"),
         F.any_value("sold_ts").alias("sold_ts"),
@@ -217,8 +218,9 @@ def campaign_revenue(facts: DataFrame, dim: DataFrame, invoices: DataFrame) -> D
     the campaign is looked up. Lines of unknown products are left out.
     """
     known = F.col("units").isNotNull() & F.col("unit_price").isNotNull()
-    lines = facts.dropDuplicates(["line_item_id"]).select("line_item_id", "campaign_product_id")
-    amounts = invoices.dropDuplicates(["line_item_id"]).select("line_item_id", "units", "unit_price")
+    tasks = tasks_for(facts, invoices)
+    lines = one_per_key(facts, "line_item_id", tasks=tasks).select("line_item_id", "campaign_product_id")
+    amounts = one_per_key(invoices, "line_item_id", tasks=tasks).select("line_item_id", "units", "unit_price")
     per_product = lines.join(amounts, "line_item_id", "left").groupBy("campaign_product_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(~known).alias("unpriced_lines"),
