@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from campaign_analytics.functions import columns as C
 from campaign_analytics.operators.broadcast import broadcast_small
+from campaign_analytics.operators.distinct import tasks_for
 
 CHANNEL_SALES_COLUMNS = [
     "campaign_product_id", "sales_channel_id", "subchannel", "campaign_type", "campaign_id",
@@ -45,21 +46,24 @@ def join_channel_sales(campaigns: DataFrame, dim: DataFrame, facts: DataFrame, c
     return joined.select(*CHANNEL_SALES_COLUMNS, *extra)
 
 
-def with_max_stock(df: DataFrame) -> DataFrame:
-    """``total_stock`` raised to the largest non-NULL stock of the same (campaign, SKU)."""
-    return df.withColumn("total_stock", F.max("total_stock").over(Window.partitionBy("campaign_id", "sku")))
+def with_max_stock(df: DataFrame, tasks: int) -> DataFrame:
+    """``total_stock`` raised to the largest non-NULL stock of the same (campaign, SKU).
+
+    The wide rows are dealt to ``tasks``, where repeats and conflicts can be told without another shuffle.
+    """
+    return df.repartition(tasks, "campaign_id", "sku").withColumn("total_stock", F.max("total_stock").over(Window.partitionBy("campaign_id", "sku")))
 
 
 def channel_stock_max(campaigns, dim, facts, channels) -> DataFrame:
     """Sold campaign products, subchannel lower-cased, stock raised to the group maximum."""
     df = join_channel_sales(campaigns, dim, facts, channels).withColumn("subchannel", F.lower("subchannel"))
-    return with_max_stock(df).select(*CHANNEL_LISTING_COLUMNS).distinct()
+    return with_max_stock(df, tasks_for(facts)).select(*CHANNEL_LISTING_COLUMNS).distinct()
 
 
 def _channel_listing_candidates(campaigns, dim, facts, channels) -> DataFrame:
     """Rows the subchannel rule checks: lower-cased, stock maximum, repeats removed, period widened."""
     df = join_channel_sales(campaigns, dim, facts, channels, keep_premium=True)
-    df = with_max_stock(df.withColumn("subchannel", F.lower("subchannel")))
+    df = with_max_stock(df.withColumn("subchannel", F.lower("subchannel")), tasks_for(facts))
     df = df.withColumns({"start": C.effective_start(), "stop": C.effective_stop()})
     return df.select(*CHANNEL_LISTING_COLUMNS).distinct()
 
