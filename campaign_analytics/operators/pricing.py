@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from campaign_analytics.operators.distinct import one_per_key, tasks_for
+
 
 def prices_paid(facts: DataFrame, dim: DataFrame, invoices: DataFrame) -> DataFrame:
     """Units sold and the mean price paid, in cents, per campaign and SKU; only where both are above 0.
 
     Copies of a line or of its invoice row count once, and lines without a known amount not at all.
     """
-    lines = facts.dropDuplicates(["line_item_id"]).select("line_item_id", "campaign_product_id")
-    amounts = invoices.where(F.col("units").isNotNull() & F.col("unit_price").isNotNull()).dropDuplicates(["line_item_id"]) \
+    tasks = tasks_for(facts, invoices)
+    lines = one_per_key(facts, "line_item_id", tasks=tasks).select("line_item_id", "campaign_product_id")
+    amounts = one_per_key(invoices.where(F.col("units").isNotNull() & F.col("unit_price").isNotNull()), "line_item_id", tasks=tasks) \
         .select("line_item_id", "units", (F.col("units") * F.col("unit_price")).alias("amount"))
     per_product = lines.join(amounts, "line_item_id").groupBy("campaign_product_id").agg(F.sum("units").alias("units"), F.sum("amount").alias("amount"))
     # Whole cents over whole units: equal prices give equal quotients.
