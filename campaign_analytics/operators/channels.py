@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from campaign_analytics.functions import columns as C
 from campaign_analytics.operators.broadcast import broadcast_small
-from campaign_analytics.operators.distinct import tasks_for
+from campaign_analytics.operators.distinct import one_per_key, tasks_for
 
 CHANNEL_SALES_COLUMNS = [
     "campaign_product_id", "sales_channel_id", "subchannel", "campaign_type", "campaign_id",
@@ -134,7 +134,7 @@ def campaign_channel_mix(dim: DataFrame, facts: DataFrame, channels: DataFrame)
     one product and channel, so the campaign totals are sums of those counts.
     """
     per_pair = (
-        facts.dropDuplicates(["line_item_id"])
+        one_per_key(facts, "line_item_id")
         .groupBy("campaign_product_id", "sales_channel_id")
         .agg(F.count(F.lit(1)).alias("n"))
     )
