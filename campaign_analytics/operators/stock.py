@@ -1,10 +1,9 @@
 """Stock and demand over time: when SKUs sold out, what was left each day, what they would have sold.
 
 A listing here is a campaign and SKU of the product records, NULL being a SKU of its
-own; its stock is the largest of its records. Sales come as units per campaign product
-and instant, so one product with very many lines is added up before it meets its
-listing, and running totals are taken hour by hour: a busy listing or campaign spreads
-over as many tasks as it has hours with sales.
+own; its stock is the largest of its records. Lines meet their listing once and are
+written, and running totals of a busy listing or campaign are taken hour by hour: it
+spreads over as many tasks as it has hours with sales.
 """
 
 from __future__ import annotations
@@ -13,7 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from campaign_analytics.functions import columns as C
+from campaign_analytics.operators.distinct import ROWS_PER_TASK, one_per_key, tasks_for
 from campaign_analytics.operators.skew import lookup_join
+from campaign_analytics.plans.storage import written
 
 EARLIER = (Window.unboundedPreceding, -1)
 
@@ -26,39 +27,40 @@ def listing_stock(dim: DataFrame) -> DataFrame:
 
 
 def units_over_time(facts: DataFrame, dim: DataFrame, invoices: DataFrame) -> DataFrame:
-    """Units sold per listing and instant: ``listing_id``, ``campaign_id``, ``sold_ts``, ``units``.
+    """Units of each distinct line: ``listing_id``, ``campaign_id``, ``stock``, ``sold_ts``, ``units``; a written table, since it is read several times.
 
     Copies of a line or of its invoice row count once. A line without known units adds 0, a return subtracts.
     """
-    lines = facts.dropDuplicates(["line_item_id"]).select("line_item_id", "campaign_product_id", "sold_ts")
-    units = invoices.dropDuplicates(["line_item_id"]).select("line_item_id", "units")
-    moves = lines.join(units, "line_item_id", "left").groupBy("campaign_product_id", "sold_ts") \
-        .agg(F.coalesce(F.sum("units"), F.lit(0)).alias("units"))
-    products = listing_stock(dim).select("campaign_product_id", "listing_id", "campaign_id")
-    return lookup_join(moves, products, "campaign_product_id", "sold_ts", "inner", hot_from=facts) \
-        .groupBy("listing_id", "campaign_id", "sold_ts").agg(F.sum("units").alias("units"))
+    tasks = tasks_for(facts, invoices)
+    lines = one_per_key(facts, "line_item_id", tasks=tasks).select("line_item_id", "campaign_product_id", "sold_ts")
+    units = one_per_key(invoices, "line_item_id", tasks=tasks).select("line_item_id", "units")
+    moves = lines.join(units, "line_item_id", "left").select("campaign_product_id", "sold_ts", F.coalesce("units", F.lit(0)).alias("units"))
+    products = listing_stock(dim).select("campaign_product_id", "listing_id", "campaign_id", "stock")
+    return written(lookup_join(moves, products, "campaign_product_id", "sold_ts", "inner", hot_from=facts).drop("campaign_product_id"), "units_over_time")
 
 
 def running_totals(moves: DataFrame, key: str) -> DataFrame:
-    """``moves`` (one row per ``key`` and ``sold_ts``) with ``so_far``, the key's units up to and including that time.
+    """``moves`` with ``so_far``, the units of their ``key`` up to and including their ``sold_ts``.
 
-    Only one hour of a key is put in order at a time; the hours' sums give what came before.
+    A key with more rows than a task should hold is put in order hour by hour; the
+    hours' sums give what came before. ``moves`` is read several times and should be a written table.
     """
-    moves = moves.withColumn("hour", F.floor(F.unix_micros("sold_ts") / C.MICROS_PER_HOUR))
-    before = moves.groupBy(key, "hour").agg(F.sum("units").alias("hour_units")) \
-        .select(key, "hour", F.coalesce(F.sum("hour_units").over(Window.partitionBy(key).orderBy("hour").rowsBetween(*EARLIER)), F.lit(0)).alias("before"))
+    busy = moves.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > ROWS_PER_TASK).select(key, F.lit(True).alias("busy"))
+    hour = F.when(F.col("busy"), F.floor(F.unix_micros("sold_ts") / C.MICROS_PER_HOUR)).otherwise(0)
+    moves = moves.join(F.broadcast(busy), key, "left").withColumn("hour", hour)
+    before = moves.where("busy").groupBy(key, "hour").agg(F.sum("units").alias("hour_units")) \
+        .select(key, "hour", F.sum("hour_units").over(Window.partitionBy(key).orderBy("hour").rowsBetween(*EARLIER)).alias("before"))
     inside = Window.partitionBy(key, "hour").orderBy("sold_ts")
-    return moves.withColumn("in_hour", F.sum("units").over(inside)).join(before, [key, "hour"]) \
-        .withColumn("so_far", F.col("before") + F.col("in_hour")).drop("hour", "in_hour", "before")
+    return moves.withColumn("in_hour", F.sum("units").over(inside)).join(before, [key, "hour"], "left") \
+        .withColumn("so_far", F.coalesce("before", F.lit(0)) + F.col("in_hour")).drop("busy", "hour", "in_hour", "before")
 
 
 def sold_out(moves: DataFrame, dim: DataFrame) -> DataFrame:
     """Listings that sold all their stock, with ``sold_out_at``, the first time at which they had, and the units by then."""
-    stocks = listing_stock(dim).where((F.col("campaign_product_id") == F.col("listing_id")) & (F.col("stock") > 0)) \
-        .select("listing_id", "sku", "stock")
-    reached = lookup_join(running_totals(moves, "listing_id"), stocks, "listing_id", "sold_ts", "inner").where(F.col("so_far") >= F.col("stock"))
-    return reached.groupBy("listing_id", "campaign_id", "sku", "stock").agg(
+    reached = running_totals(moves.where(F.col("stock") > 0), "listing_id").where(F.col("sold_ts").isNotNull() & (F.col("so_far") >= F.col("stock")))
+    times = reached.groupBy("listing_id", "campaign_id", "stock").agg(
         F.min("sold_ts").alias("sold_out_at"), F.min_by("so_far", "sold_ts").alias("units_by_then"))
+    return times.join(dim.select(F.col("campaign_product_id").alias("listing_id"), "sku"), "listing_id")
 
 
 def sold_out_times(facts: DataFrame, dim: DataFrame, invoices: DataFrame) -> DataFrame:
@@ -74,18 +76,19 @@ def demand_without_stockouts(facts: DataFrame, dim: DataFrame, invoices: DataFra
     such listings, or with no units of theirs, the demand is NULL.
     """
     moves = units_over_time(facts, dim, invoices)
-    ended = sold_out(moves, dim).select("listing_id", "sold_out_at", "units_by_then")
+    ended = written(sold_out(moves, dim).select("listing_id", F.col("campaign_id").alias("in_campaign"), "sold_out_at", "units_by_then"), "sold_out")
     totals = moves.groupBy("listing_id").agg(F.sum("units").alias("units"))
     listings = (
         listing_stock(dim).where(F.col("campaign_product_id") == F.col("listing_id")).select("listing_id", "campaign_id", "sku")
         .join(totals, "listing_id", "left").join(ended, "listing_id", "left").withColumn("units", F.coalesce("units", F.lit(0)))
     )
     # The pace is read off the campaign's running total at the times when listings ran out: they take part with no units.
-    others = moves.join(ended, "listing_id", "left_anti").select("campaign_id", "sold_ts", "units")
-    asked = listings.where(F.col("sold_out_at").isNotNull()).select("campaign_id", F.col("sold_out_at").alias("sold_ts"), F.lit(0).alias("units"))
-    together = others.union(asked).groupBy("campaign_id", "sold_ts").agg(F.sum("units").alias("units"))
-    pace = running_totals(together, "campaign_id").select("campaign_id", F.col("sold_ts").alias("sold_out_at"), "so_far")
-    whole = others.groupBy("campaign_id").agg(F.sum("units").alias("all_units"))
+    others = moves.join(ended, "listing_id", "left_anti").select("campaign_id", "sold_ts", "units", F.lit(False).alias("asked"))
+    asked = ended \
+        .select("in_campaign", F.col("sold_out_at").alias("sold_ts"), F.lit(0).alias("units"), F.lit(True).alias("asked")).distinct()
+    pace = running_totals(written(others.union(asked), "campaign_units"), "campaign_id").where("asked") \
+        .select("campaign_id", F.col("sold_ts").alias("sold_out_at"), "so_far")
+    whole = listings.where(F.col("sold_out_at").isNull()).groupBy("campaign_id").agg(F.sum("units").alias("all_units"))
     share = F.when((F.col("so_far") > 0) & (F.col("all_units") > 0), F.col("so_far") / F.col("all_units"))
     demand = F.when(F.col("sold_out_at").isNull(), F.col("units").cast("double")) \
         .when(share.isNotNull(), F.greatest(F.col("units_by_then") / share, F.col("units").cast("double")))
