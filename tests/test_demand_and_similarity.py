@@ -104,6 +104,13 @@ def test_alternatives_were_still_in_stock(spark, block):
     assert {tuple(r)[:3]: r.similarity for r in found.collect()} == pytest.approx(expected)
 
 
+def test_listings_with_more_lines_than_a_task_holds_give_the_same_demand(spark, sales, monkeypatch):
+    found = lambda: sorted(map(tuple, stock.demand_without_stockouts(*sales).collect()), key=str)
+    whole = found()
+    monkeypatch.setattr(stock, "ROWS_PER_TASK", 0)
+    assert found() == whole
+
+
 def test_only_stocked_skus_with_a_vector_are_offered(spark, sales):
     features = spark.createDataFrame([("A", 1.0), ("A", 3.0), ("B", float("inf")), ("C", -1.0), ("D", 1.0)], "sku string, product_doc2vec_index_0_value double")
     found = {r.sku: (r.sold_out_at and f"{r.sold_out_at:%H:%M}", r.vector) for r in alternatives.stocked_skus(*sales, features).collect()}
