@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from campaign_analytics.operators.similarity import mean_vectors
 from campaign_analytics.operators.skew import lookup_join
 from campaign_analytics.operators.stock import listing_stock, sold_out, units_over_time
+from campaign_analytics.plans.storage import written
 
 ALTERNATIVES = "campaign_id long, sku string, alternative_sku string, similarity double"
 
@@ -18,7 +19,8 @@ def stocked_skus(facts: DataFrame, dim: DataFrame, invoices: DataFrame, features
     """Every SKU that a campaign had in stock and that has a vector: ``campaign_id``, ``sku``, ``sold_out_at`` and ``vector``."""
     ended = sold_out(units_over_time(facts, dim, invoices), dim).select("listing_id", "sold_out_at")
     stocked = listing_stock(dim).where((F.col("campaign_product_id") == F.col("listing_id")) & (F.col("stock") > 0) & F.col("sku").isNotNull())
-    offers = stocked.select("listing_id", "campaign_id", "sku").join(ended, "listing_id", "left")
+    # The lookup reads its rows several times to find SKUs that many campaigns offer.
+    offers = written(stocked.select("listing_id", "campaign_id", "sku").join(ended, "listing_id", "left"), "stocked_listings")
     return lookup_join(offers, mean_vectors(features, "sku"), "sku", "listing_id", "inner") \
         .select("campaign_id", "sku", "sold_out_at", "vector")
 

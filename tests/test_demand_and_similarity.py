@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import json
 
 import numpy as np
@@ -117,6 +118,16 @@ def test_only_stocked_skus_with_a_vector_are_offered(spark, sales):
     assert found == {"A": ("11:30", [2.0]), "C": (None, [-1.0])}
 
 
+def test_sold_out_times_are_found_once_for_a_large_catalogue(spark, sales, monkeypatch, capsys):
+    """With more vectors than can be broadcast, the lookup counts its rows first and joins them then."""
+    features = spark.createDataFrame([("A", 1.0), ("C", -1.0)], "sku string, product_doc2vec_index_0_value double")
+    monkeypatch.setattr(alternatives, "lookup_join", functools.partial(alternatives.lookup_join, max_broadcast_bytes=0))
+    offers = alternatives.stocked_skus(*sales, features)
+    assert {r.sku: r.sold_out_at and f"{r.sold_out_at:%H:%M}" for r in offers.collect()} == {"A": "11:30", "C": None}
+    offers.explain()
+    assert "Window" not in capsys.readouterr().out
+
+
 def test_price_response_compares_a_sku_only_with_itself(spark):
     """Units fall with the square of the price of A and B, which differ in level; C never changes its price, D has no features."""
     sales = [(1, "A", 100, 10), (2, "A", 25, 20), (1, "B", 8, 100), (2, "B", 2, 200), (1, "C", 9, 5), (2, "C", 90, 5), (1, "D", 3, 7), (3, "C", -1, 5)]
