@@ -56,6 +56,30 @@ def test_a_batch_rewrites_only_the_buckets_of_its_keys(spark, scratch):
     assert found == {k: "b" if k == 5 or k > 1000 else "a" for k in [*range(1000), 2001, 2002, 2003]}
 
 
+@pytest.mark.parametrize("tasks", [8, 2 * storage.BUCKETS])
+def test_a_bucket_is_written_as_few_files(spark, scratch, tasks):
+    # As in a stream, which runs without adaptive execution.
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", tasks)
+    storage.merge_batch(session.range(5000).selectExpr("nullif(id, 0) AS k", "'a' AS v"), f"{scratch}/t", 0, ["k"], newest)
+    files = [f.parent for f in Path(scratch).glob("t/rows/*/*/*.parquet")]
+    assert len({*files}) == storage.BUCKETS and len(files) == max(tasks, storage.BUCKETS)
+    assert storage.read_merged(session, f"{scratch}/t").distinct().count() == 5000
+
+
+def test_the_first_batch_is_computed_once(spark, scratch):
+    seen = spark.sparkContext.accumulator(0)
+
+    def row(k):
+        seen.add(1)
+        return k, "a"
+
+    batch = spark.createDataFrame(spark.sparkContext.parallelize(range(10)).map(row), "k int, v string")
+    storage.merge_batch(batch, f"{scratch}/t", 0, ["k"], newest)
+    assert seen.value == 10
+
+
 def test_merged_table_without_rows(spark, scratch):
     storage.merge_batch(spark.createDataFrame([], "k int, v string"), f"{scratch}/t", 0, ["k"], newest)
     found = storage.read_merged(spark, f"{scratch}/t")
