Fill in the quiet days of stock levels after the last shuffle

Symptom: daily_stock_levels shuffled 391 MB over 0.09 GB of input.
Evidence: Every listing was expanded to one row per day first. These 5.3 million rows, SKU texts included, then went through two shuffles: 85 MB to meet the sales and 106 MB for the running total.
Fix: The running total is taken over the days with sales alone. Each of them is expanded to the quiet days that follow it once no shuffle is left.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1167 -> 788 s, shuffle 6.09 -> 2.92 GB, spill 0.00 -> 0.00 GB, read 1.57 -> 1.57 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 411 -> 386 MB; at 6 GB of input CPU 4643 -> 3566 s, shuffle 39.73 -> 18.34 GB, spill 0.00 -> 0.00 GB, read 9.36 -> 9.34 GB, longest task 27 -> 20 s, peak JVM execution memory of a task 1225 -> 856 MB; with hot keys, at 1 GB of input CPU 1078 -> 884 s, shuffle 5.63 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 1.56 -> 1.56 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 386 -> 386 MB.

@@ -105,14 +105,15 @@ def daily_stock_levels(facts: DataFrame, dim: DataFrame, invoices: DataFrame, ca
         .where(F.col("first_day") <= F.col("last_day"))
     listings = listing_stock(dim).where((F.col("campaign_product_id") == F.col("listing_id")) & F.col("stock").isNotNull()) \
         .join(period, "campaign_id").select("listing_id", "campaign_id", "sku", "stock", "first_day", "last_day")
-    sold = units_over_time(facts, dim, invoices).groupBy("listing_id", C.utc_date("sold_ts").alias("day")).agg(F.sum("units").alias("units"))
-    # Earlier sales are a day of their own ahead of the first one.
-    days = listings.select("*", F.explode(F.sequence(F.date_sub("first_day", 1), F.col("last_day"))).alias("day"))
-    counted = sold.join(listings.select("listing_id", "first_day"), "listing_id") \
-        .groupBy("listing_id", F.greatest("day", F.date_sub("first_day", 1)).alias("day")).agg(F.sum("units").alias("units"))
-    so_far = F.sum("units_sold").over(Window.partitionBy("listing_id").orderBy("day"))
-    return (
-        days.join(counted, ["listing_id", "day"], "left").withColumn("units_sold", F.coalesce("units", F.lit(0)))
-        .withColumn("stock_left", F.col("stock") - so_far).where(F.col("day") >= F.col("first_day"))
-        .select("campaign_id", "sku", "day", "units_sold", "stock_left")
-    )
+    sold = units_over_time(facts, dim, invoices).groupBy("listing_id", C.utc_date("sold_ts").alias("sold_on")).agg(F.sum("units").alias("units"))
+    # Only days with sales are shuffled. Each then fills in the quiet days up to the next one, and a listing's first also those ahead of it.
+    in_order = Window.partitionBy("listing_id").orderBy("sold_on")
+    since = F.when(F.row_number().over(in_order) == 1, F.col("first_day")).otherwise(F.greatest("sold_on", "first_day"))
+    until = F.least(F.date_sub(F.lead("sold_on").over(in_order), 1), "last_day")
+    spans = listings.join(sold, "listing_id", "left") \
+        .select("campaign_id", "sku", "stock", "sold_on", "units", F.sum("units").over(in_order).alias("so_far"), since.alias("since"), until.alias("until")) \
+        .where(F.col("since") <= F.col("until"))
+    sold_by_then = F.when(F.col("day") < F.col("sold_on"), 0).otherwise(F.coalesce("so_far", F.lit(0)))
+    return spans.withColumn("day", F.explode(F.sequence("since", "until"))).select(
+        "campaign_id", "sku", "day", F.when(F.col("day") == F.col("sold_on"), F.col("units")).otherwise(0).alias("units_sold"),
+        (F.col("stock") - sold_by_then).alias("stock_left"))

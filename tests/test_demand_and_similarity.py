@@ -42,6 +42,38 @@ def test_demand_follows_the_pace_of_listings_that_never_sold_out(sales):
     assert found == {"A": (8, 10.0), "B": (0, 16.0), "C": (16, 16.0), None: (1, 2.0), "D": (0, 0.0)}
 
 
+@pytest.fixture(scope="module")
+def stock_levels(spark):
+    """Sales before, in and after a campaign of 9 days, some at unknown times; the expected levels are counted day by day."""
+    rng = np.random.default_rng(5)
+    first, skus = dt.date(2020, 3, 10), ["A", "B", "C", None, "late", "early", "none"]
+    campaigns = frame(spark, "campaigns", [dict(id=1, start=ts("2020-03-10 09:00:00"), stop=ts("2020-03-18 09:00:00")), dict(id=2, start=ts("2020-03-10 09:00:00")),
+                                           dict(id=3, start=ts("2020-03-10 09:00:00"), stop=ts("2020-03-09 09:00:00"))])
+    dim = frame(spark, "campaign_product_dim", [dict(campaign_product_id=10 * c + i, campaign_id=c, sku=s, total_stock=9) for c in (1, 2, 3) for i, s in enumerate(skus)]
+                + [dict(campaign_product_id=8, campaign_id=1, sku="A", total_stock=20), dict(campaign_product_id=9, campaign_id=1, sku="no stock")])
+    days = {"late": [9, 11], "early": [-3, -2]}
+    lines = [(i, int(p), days.get(skus[p % 10], [*range(-3, 12), None])) for i, p in enumerate(rng.choice([*range(10, 16), *range(20, 26)], 60))]
+    lines = [(i, p, among[rng.integers(len(among))], int(rng.integers(-1, 4))) for i, p, among in lines] + [(100, 8, 4, 5), (101, 9, 4, 5)]
+    at = lambda n: None if n is None else dt.datetime(2020, 3, 10, 12) + dt.timedelta(days=n)
+    facts = frame(spark, "line_item_facts", [dict(line_item_id=i, campaign_product_id=p, sold_ts=at(n)) for i, p, n, _ in lines * 2])
+    invoices = spark.createDataFrame([(i, u) for i, _, _, u in lines * 2], "line_item_id long, units long")
+    sold = [("A" if p == 8 else skus[p - 10], -99 if n is None else n, u) for i, p, n, u in lines if p == 8 or 10 <= p < 20]
+    expected = {(1, s, first + dt.timedelta(days=d)): (sum(u for k, n, u in sold if k == s and n == d), (20 if s == "A" else 9) - sum(u for k, n, u in sold if k == s and n <= d))
+                for s in skus for d in range(9)}
+    return stock.daily_stock_levels(facts, dim, invoices, campaigns), expected
+
+
+def test_daily_stock_levels_equal_a_count_by_day(stock_levels):
+    levels, expected = stock_levels
+    rows = levels.collect()
+    assert len(rows) == len(expected) and {(r.campaign_id, r.sku, r.day): (r.units_sold, r.stock_left) for r in rows} == expected
+
+
+def test_quiet_days_are_not_shuffled(stock_levels):
+    above, days, below = stock_levels[0]._jdf.queryExecution().executedPlan().toString().partition("Generate explode")
+    assert days and "Exchange" not in above and "Exchange" in below
+
+
 def test_overlaps_and_shared_skus_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     day = lambda n: dt.datetime(2020, 1, 1) + dt.timedelta(hours=int(n))
