@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from campaign_analytics.functions import columns as C
+from campaign_analytics.operators.broadcast import broadcast_if_small
 from campaign_analytics.operators.distinct import ROWS_PER_TASK, one_per_key, tasks_for
 from campaign_analytics.operators.skew import lookup_join
 from campaign_analytics.plans.storage import written
@@ -39,13 +40,27 @@ def units_over_time(facts: DataFrame, dim: DataFrame, invoices: DataFrame) -> Da
     return written(lookup_join(moves, products, "campaign_product_id", "sold_ts", "inner", hot_from=facts).drop("campaign_product_id"), "units_over_time")
 
 
-def running_totals(moves: DataFrame, key: str) -> DataFrame:
+def listing_totals(moves: DataFrame) -> DataFrame:
+    """Rows (``n``) and ``units`` of each listing, and whether it ``may_sell_out``: without its returns it sold its stock. A written table."""
+    stock, without_returns = F.max("stock"), F.sum(F.greatest("units", F.lit(0)))
+    return written(moves.groupBy("listing_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("units").alias("units"), ((stock > 0) & (without_returns >= stock)).alias("may_sell_out")), "listing_totals")
+
+
+def needed(moves: DataFrame, keys: DataFrame) -> DataFrame:
+    """``moves`` without rows that have none of ``keys``, to spare later steps. All of them if there are too many keys to broadcast."""
+    keys, fits = broadcast_if_small(keys)
+    return moves.join(keys, keys.columns, "left_semi") if fits else moves
+
+
+def running_totals(moves: DataFrame, key: str, sizes: DataFrame) -> DataFrame:
     """``moves`` with ``so_far``, the units of their ``key`` up to and including their ``sold_ts``.
 
     A key with more rows than a task should hold is put in order hour by hour; the
-    hours' sums give what came before. ``moves`` is read several times and should be a written table.
+    hours' sums give what came before. ``sizes`` has the number of rows ``n`` by ``key``.
+    ``moves`` is read several times and should be a written table.
     """
-    busy = moves.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > ROWS_PER_TASK).select(key, F.lit(True).alias("busy"))
+    busy = sizes.where(F.col("n") > ROWS_PER_TASK).select(key, F.lit(True).alias("busy"))
     hour = F.when(F.col("busy"), F.floor(F.unix_micros("sold_ts") / C.MICROS_PER_HOUR)).otherwise(0)
     moves = moves.join(F.broadcast(busy), key, "left").withColumn("hour", hour)
     before = moves.where("busy").groupBy(key, "hour").agg(F.sum("units").alias("hour_units")) \
@@ -55,9 +70,14 @@ def running_totals(moves: DataFrame, key: str) -> DataFrame:
         .withColumn("so_far", F.coalesce("before", F.lit(0)) + F.col("in_hour")).drop("busy", "hour", "in_hour", "before")
 
 
-def sold_out(moves: DataFrame, dim: DataFrame) -> DataFrame:
-    """Listings that sold all their stock, with ``sold_out_at``, the first time at which they had, and the units by then."""
-    reached = running_totals(moves.where(F.col("stock") > 0), "listing_id").where(F.col("sold_ts").isNotNull() & (F.col("so_far") >= F.col("stock")))
+def sold_out(moves: DataFrame, dim: DataFrame, totals: DataFrame | None = None) -> DataFrame:
+    """Listings that sold all their stock, with ``sold_out_at``, the first time at which they had, and the units by then.
+
+    ``totals`` are the ``listing_totals`` of ``moves``, if already taken.
+    """
+    totals = listing_totals(moves) if totals is None else totals
+    moves = needed(moves.where(F.col("stock") > 0), totals.where("may_sell_out").select("listing_id"))
+    reached = running_totals(moves, "listing_id", totals).where(F.col("sold_ts").isNotNull() & (F.col("so_far") >= F.col("stock")))
     times = reached.groupBy("listing_id", "campaign_id", "stock").agg(
         F.min("sold_ts").alias("sold_out_at"), F.min_by("so_far", "sold_ts").alias("units_by_then"))
     return times.join(dim.select(F.col("campaign_product_id").alias("listing_id"), "sku"), "listing_id")
@@ -76,23 +96,24 @@ def demand_without_stockouts(facts: DataFrame, dim: DataFrame, invoices: DataFra
     such listings, or with no units of theirs, the demand is NULL.
     """
     moves = units_over_time(facts, dim, invoices)
-    ended = written(sold_out(moves, dim).select("listing_id", F.col("campaign_id").alias("in_campaign"), "sold_out_at", "units_by_then"), "sold_out")
-    totals = moves.groupBy("listing_id").agg(F.sum("units").alias("units"))
-    listings = (
+    totals = listing_totals(moves)
+    ended = written(sold_out(moves, dim, totals).select("listing_id", F.col("campaign_id").alias("in_campaign"), "sold_out_at", "units_by_then"), "sold_out")
+    listings = written(
         listing_stock(dim).where(F.col("campaign_product_id") == F.col("listing_id")).select("listing_id", "campaign_id", "sku")
-        .join(totals, "listing_id", "left").join(ended, "listing_id", "left").withColumn("units", F.coalesce("units", F.lit(0)))
-    )
+        .join(totals, "listing_id", "left").join(ended, "listing_id", "left").withColumn("units", F.coalesce("units", F.lit(0))), "listing_units")
+    never_sold_out = F.col("sold_out_at").isNull()
+    campaigns = listings.groupBy("campaign_id").agg(
+        F.sum(F.when(never_sold_out, F.col("units"))).alias("all_units"), F.sum(F.when(never_sold_out, F.col("n")).otherwise(1)).alias("n"))
     # The pace is read off the campaign's running total at the times when listings ran out: they take part with no units.
-    others = moves.join(ended, "listing_id", "left_anti").select("campaign_id", "sold_ts", "units", F.lit(False).alias("asked"))
+    others = needed(moves, ended.select(F.col("in_campaign").alias("campaign_id")).distinct()).join(ended, "listing_id", "left_anti").select("campaign_id", "sold_ts", "units", F.lit(False).alias("asked"))
     asked = ended \
         .select("in_campaign", F.col("sold_out_at").alias("sold_ts"), F.lit(0).alias("units"), F.lit(True).alias("asked")).distinct()
-    pace = running_totals(written(others.union(asked), "campaign_units"), "campaign_id").where("asked") \
+    pace = running_totals(written(others.union(asked), "campaign_units"), "campaign_id", campaigns).where("asked") \
         .select("campaign_id", F.col("sold_ts").alias("sold_out_at"), "so_far")
-    whole = listings.where(F.col("sold_out_at").isNull()).groupBy("campaign_id").agg(F.sum("units").alias("all_units"))
     share = F.when((F.col("so_far") > 0) & (F.col("all_units") > 0), F.col("so_far") / F.col("all_units"))
-    demand = F.when(F.col("sold_out_at").isNull(), F.col("units").cast("double")) \
+    demand = F.when(never_sold_out, F.col("units").cast("double")) \
         .when(share.isNotNull(), F.greatest(F.col("units_by_then") / share, F.col("units").cast("double")))
-    return listings.join(pace, ["campaign_id", "sold_out_at"], "left").join(whole, "campaign_id", "left") \
+    return listings.join(pace, ["campaign_id", "sold_out_at"], "left").join(campaigns.select("campaign_id", "all_units"), "campaign_id", "left") \
         .select("campaign_id", "sku", "units", demand.alias("demand"))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import functools
 import json
+import re
 
 import numpy as np
 import pytest
@@ -42,6 +43,22 @@ def test_demand_follows_the_pace_of_listings_that_never_sold_out(sales):
     assert found == {"A": (8, 10.0), "B": (0, 16.0), "C": (16, 16.0), None: (1, 2.0), "D": (0, 0.0)}
 
 
+@pytest.mark.parametrize("rows_per_task, few_keys", [(2, True), (2, False), (500_000, False)])
+def test_demand_is_the_same_for_busy_listings_and_many_keys(sales, monkeypatch, rows_per_task, few_keys):
+    expected = stock.demand_without_stockouts(*sales).collect()
+    monkeypatch.setattr(stock, "ROWS_PER_TASK", rows_per_task)
+    if not few_keys:
+        monkeypatch.setattr(stock, "broadcast_if_small", lambda keys: (keys, False))
+    assert sorted(stock.demand_without_stockouts(*sales).collect(), key=str) == sorted(expected, key=str)
+
+
+def test_lines_are_read_twice_to_find_when_they_sold_out(sales):
+    moves = stock.units_over_time(*sales)
+    plan = stock.sold_out(moves, sales[1])._jdf.queryExecution().executedPlan().toString()
+    # Once to put them in order and once for the hours of busy listings; both need the stock.
+    assert len(re.findall(r"FileScan parquet \[[^]]*\bstock#", plan)) == 2
+
+
 @pytest.fixture(scope="module")
 def stock_levels(spark):
     """Sales before, in and after a campaign of 9 days, some at unknown times; the expected levels are counted day by day."""
